@@ -12,11 +12,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
+from starloom.functions import month_text
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import STEPS, audit_frame, month_starts, refresh, run_snapshots
 from starloom.session import scratch_path
+from starloom.sources.export import publish_partitioned, read_partitioned
 from starloom.sources.tables import read_sources, snapshot
 from starloom.sources.warehouse import Warehouse
 
@@ -278,3 +289,33 @@ def frozen_shop_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .select("shop_id", "stored_sign_up", "current_sign_up", "stored_rso_name", "current_rso_name")
     )
+
+
+EXPORT_SCHEMA = StructType(
+    [
+        StructField("shop_order_id", LongType()),
+        StructField("order_date", TimestampNTZType()),
+        StructField("dist_center_key", LongType()),
+        StructField("net_sales", DecimalType(18, 2)),
+        StructField("amount_paid", DecimalType(18, 2)),
+        StructField("order_status", StringType()),
+        StructField("order_month", StringType()),
+    ]
+)
+
+
+def orders_by_month_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact published as a folder partitioned by order month, read back."""
+    fact = fact_shop_order_first_load(spark, source_dir)
+    rows = fact.select(
+        "shop_order_id",
+        "order_date",
+        "dist_center_key",
+        "net_sales",
+        "amount_paid",
+        "order_status",
+        month_text("order_date").alias("order_month"),
+    )
+    path = scratch_path(spark, "orders_by_month")
+    publish_partitioned(rows, path, "order_month", "order_date")
+    return read_partitioned(spark, path, EXPORT_SCHEMA)
