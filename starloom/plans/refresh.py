@@ -9,6 +9,7 @@ completes the warehouse, because every load appends only unseen ids.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -50,6 +51,7 @@ class StepAudit:
     table_name: str
     rows_written: int
     status: str
+    seconds: float = 0.0
 
 
 class RefreshFailed(RuntimeError):
@@ -71,12 +73,13 @@ def refresh(
     audit: list[StepAudit] = []
     try:
         for step, table, load in steps:
+            started = time.monotonic()
             try:
                 result = load(sources, wh)
             except Exception as exc:
-                audit.append(StepAudit(step, table, 0, "failed"))
+                audit.append(StepAudit(step, table, 0, "failed", time.monotonic() - started))
                 raise RefreshFailed(f"refresh stopped at step {step} ({table}): {exc}", audit) from exc
-            audit.append(StepAudit(step, table, result.rows_written, "ok"))
+            audit.append(StepAudit(step, table, result.rows_written, "ok", time.monotonic() - started))
     finally:
         write_audit(wh, run_id, audit)
     return audit
@@ -85,7 +88,7 @@ def refresh(
 def write_audit(wh: Warehouse, run_id: str, audit: list[StepAudit]) -> None:
     if not audit:
         return
-    rows = [(run_id, a.step, a.table_name, a.rows_written, a.status) for a in audit]
+    rows = [(run_id, a.step, a.table_name, a.rows_written, a.status, float(a.seconds)) for a in audit]
     df = wh.spark.createDataFrame(rows, LOAD_AUDIT_SCHEMA).coalesce(1)
     df.write.mode("append").parquet(wh.path(AUDIT_TABLE))
 

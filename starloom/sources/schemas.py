@@ -220,5 +220,7 @@ SCHEMA_CHECK_SCHEMA = StructType(
 
 # Load audit kept beside the warehouse tables: one row per run and step.
 LOAD_AUDIT_SCHEMA = StructType(
-    [StructField("run_id", StringType(), True)] + list(AUDIT_SCHEMA.fields)
+    [StructField("run_id", StringType(), True)]
+    + list(AUDIT_SCHEMA.fields)
+    + [StructField("seconds", DoubleType(), True)]
 )
