@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,17 @@ from starloom.session import ensure_checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
 
+# Appends aim at files of about this many rows: small increments do not
+# scatter one tiny file per shuffle partition over the warehouse.
+DEFAULT_ROWS_PER_FILE = 2_000_000
+
+
+def _sized(df: DataFrame, rows: int, rows_per_file: int) -> DataFrame:
+    """Merge adjacent partitions (no shuffle) so files hold about ``rows_per_file`` rows."""
+    # coalesce never adds partitions, so a large delta keeps its own layout
+    return df.coalesce(max(1, math.ceil(rows / rows_per_file)))
+
+
 @dataclass(frozen=True)
 class LoadResult:
     table: str
@@ -28,6 +40,7 @@ def incremental_load(
     delta: DataFrame,
     natural_key: str,
     surrogate_key: str | None = None,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> LoadResult:
     """Append ``delta`` (rows already filtered to unseen keys) to ``table``.
 
@@ -38,18 +51,20 @@ def incremental_load(
     key, ranked by ``natural_key``; stored keys never change.
     """
     ensure_checkpoint_dir(delta.sparkSession)
+    columns = warehouse.schemas[table].names
     if surrogate_key is None:
         pinned = delta.checkpoint(eager=True)
         n = pinned.count()
         if n:
-            warehouse.append(table, pinned.select(*warehouse.schemas[table].names))
+            warehouse.append(table, _sized(pinned.select(*columns), n, rows_per_file))
         return LoadResult(table, n)
-
-    pinned = materialize_ranged(delta, [natural_key])
-    counts = partition_counts(pinned)
+    # Pin the delta range-partitioned by natural key; the per-partition
+    # counts give both the row count and each partition's key offset.
+    ranged = materialize_ranged(delta, [natural_key])
+    counts = partition_counts(ranged)
     n = sum(counts)
     if n:
         base = max_key(warehouse.read(table), surrogate_key)
-        keyed = assign_surrogate_keys(pinned, surrogate_key, base, counts)
-        warehouse.append(table, keyed.select(*warehouse.schemas[table].names))
+        keyed = assign_surrogate_keys(ranged, surrogate_key, base, counts)
+        warehouse.append(table, _sized(keyed.select(*columns), n, rows_per_file))
     return LoadResult(table, n)

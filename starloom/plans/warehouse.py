@@ -27,13 +27,8 @@ from starloom.functions import (
 )
 from starloom.operators.delta import new_rows
 from starloom.operators.incremental import LoadResult, incremental_load
-from starloom.operators.keys import (
-    check_single_resolution,
-    lookup_keys,
-    repair_keys,
-    stale_keys,
-)
-from starloom.operators.skew import skew_join
+from starloom.operators.keys import ConflictingKeys, lookup_keys, repair_keys
+from starloom.operators.skew import hot_keys, skew_join
 from starloom.sources.warehouse import Warehouse
 
 Sources = Mapping[str, DataFrame]
@@ -142,8 +137,11 @@ def signed_up_codes(sources: Sources) -> DataFrame:
     accounts produces no fan-out. Returns distinct ``__code`` values.
     """
     shops = sources["shops"].select("shop_code", text_key("national_id").alias("__nid"))
-    user_ids = sources["users"].select(text_key("national_id").alias("__unid")).filter(
-        F.col("__unid").isNotNull()
+    user_ids = (
+        sources["users"]
+        .select(text_key("national_id").alias("__unid"))
+        .filter(F.col("__unid").isNotNull())
+        .distinct()
     )
     matched = shops.filter(F.col("__nid").isNotNull()).join(
         user_ids, F.col("__nid") == F.col("__unid"), "left_semi"
@@ -226,37 +224,56 @@ def load_dim_distributor_shop(sources: Sources, wh: Warehouse) -> LoadResult:
 
 def distributor_shop_key_changes(sources: Sources, wh: Warehouse) -> DataFrame:
     """Stored distributor shops whose shop key is NULL or differs from the key
-    of their current source shop. Columns: distributor_shop_id, shop_id,
-    previous_shop_key, shop_key. Never clears a key."""
-    ds = sources["distributor_shops"].select(
-        F.col("id").alias("distributor_shop_id"), "shop_id"
+    of their current source shop.
+
+    Columns: distributor_shop_id, shop_id, previous_shop_key, shop_key, and
+    ``conflict`` (the source shop resolves to several dimension keys). A row
+    without a resolved key is never listed, so a key is never cleared.
+    """
+    ds = sources["distributor_shops"].select(F.col("id").alias("distributor_shop_id"), "shop_id")
+    shop_keys = wh.read("dim_shop").select(F.col("shop_id").alias("__sid"), "shop_key")
+    resolved = (
+        ds.join(shop_keys, ds["shop_id"] == F.col("__sid"), "inner")
+        .groupBy("distributor_shop_id")
+        .agg(
+            F.min("shop_id").alias("shop_id"),
+            F.min("shop_key").alias("__kmin"),
+            F.max("shop_key").alias("__kmax"),
+            F.countDistinct("shop_id").alias("__sids"),
+        )
+    )
+    stored = wh.read("dim_distributor_shop").select(
+        F.col("distributor_shop_id").alias("__dsid"), F.col("shop_key").alias("previous_shop_key")
     )
-    resolved = ds.join(wh.read("dim_shop").select("shop_id", "shop_key"), "shop_id", "inner")
-    stored = wh.read("dim_distributor_shop")
-    changes = stale_keys(stored, resolved.select("distributor_shop_id", "shop_key"), "distributor_shop_id", "shop_key")
-    return changes.join(resolved.select("distributor_shop_id", "shop_id"), "distributor_shop_id", "inner").select(
+    joined = stored.join(resolved, F.col("__dsid") == resolved["distributor_shop_id"], "inner")
+    conflict = (F.col("__kmin") != F.col("__kmax")) | (F.col("__sids") > 1)
+    return joined.filter(conflict | ~F.col("previous_shop_key").eqNullSafe(F.col("__kmin"))).select(
         "distributor_shop_id",
         "shop_id",
-        F.col("previous").alias("previous_shop_key"),
-        F.col("current").alias("shop_key"),
+        "previous_shop_key",
+        F.col("__kmin").alias("shop_key"),
+        conflict.alias("conflict"),
     )
 
 
 def repair_distributor_shop_keys(sources: Sources, wh: Warehouse) -> tuple[LoadResult, DataFrame]:
     """Apply the shop-key repair. Returns the keys changed and the pinned change set.
 
-    Fails, writing nothing, when a distributor shop resolves to several shop
-    keys. An empty change set leaves the table's files untouched.
+    Fails, writing nothing, when a loaded distributor shop resolves to
+    several shop keys. An empty change set leaves the table's files untouched.
     """
-    ds = sources["distributor_shops"].select(F.col("id").alias("distributor_shop_id"), "shop_id")
-    resolved = ds.join(wh.read("dim_shop").select("shop_id", "shop_key"), "shop_id", "inner")
-    check_single_resolution(resolved, "distributor_shop_id", "shop_key")
-    changes = distributor_shop_key_changes(sources, wh).checkpoint(eager=True)
-    n = changes.count()
+    pinned = distributor_shop_key_changes(sources, wh).checkpoint(eager=True)
+    counts = pinned.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("conflict").cast("int")).alias("conflicts")
+    ).collect()[0]
+    if counts["conflicts"]:
+        bad = [r["distributor_shop_id"] for r in pinned.filter("conflict").limit(5).collect()]
+        raise ConflictingKeys(f"distributor shops {bad} resolve to several shop keys")
+    changes = pinned.drop("conflict")
+    n = counts["n"]
     if n:
-        stored = wh.read("dim_distributor_shop")
         repaired = repair_keys(
-            stored,
+            wh.read("dim_distributor_shop"),
             changes.select("distributor_shop_id", F.col("shop_key").alias("current")),
             "distributor_shop_id",
             "shop_key",
@@ -273,6 +290,10 @@ def fact_shop_order_delta(sources: Sources, wh: Warehouse, hot: list | None = No
     The anti-join runs first so lookups touch only the delta. Orders are
     skewed on distributor_shop_id, so that lookup splits off hot shops.
     """
+    if hot is None:
+        # Hot shops are found on one source column, before the anti-join, so
+        # finding them costs a narrow scan rather than a second delta.
+        hot = hot_keys(sources["shop_orders"].select("distributor_shop_id"), "distributor_shop_id")
     orders = new_rows(sources["shop_orders"], wh.read("fact_shop_order"), "id", "shop_order_id")
     ds_keys = wh.read("dim_distributor_shop").select(
         F.col("distributor_shop_id").alias("__ds_id"), "distributor_shop_key"
@@ -321,6 +342,8 @@ def fact_shop_transaction_rows(
     carries a large share of payments, so that join splits off hot codes.
     """
     tr = transactions.filter(is_paid("order_status"))
+    if hot is None:
+        hot = hot_keys(tr.select(text_key("delivery_qr_code").alias("__qr")), "__qr")
     tr = new_rows(tr, wh.read("fact_shop_transaction"), "id", "shop_transaction_id")
     orders = wh.read("fact_shop_order").select(F.col("shop_order_id").alias("__so_id"), "shop_order_key")
     tr = tr.join(orders, tr["shop_order_id"] == F.col("__so_id"), "inner")

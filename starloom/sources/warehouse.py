@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.schemas import WAREHOUSE_SCHEMAS
@@ -40,6 +41,17 @@ def check_columns(df: DataFrame, schema: StructType, table: str) -> None:
         raise ColumnMismatch(f"{table}: column types differ from the declared ones: {bad}")
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed frame with no rows that the optimizer knows is empty.
+
+    Joins against it are removed at planning time (an anti-join against an
+    empty target keeps the source as it is, with no shuffle).
+    """
+    return spark.range(0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 class Warehouse:
     """A set of warehouse tables, each a Parquet folder ``<root>/<table>``."""
 
@@ -69,7 +81,7 @@ class Warehouse:
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows after checking their columns against the table's schema."""
