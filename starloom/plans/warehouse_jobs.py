@@ -25,9 +25,10 @@ from pyspark.sql.types import (
 
 from starloom.functions import month_text
 from starloom.plans import warehouse as loads
-from starloom.plans.refresh import STEPS, audit_frame, month_starts, refresh, run_snapshots
+from starloom.plans.refresh import AUDIT_TABLE, STEPS, audit_frame, month_starts, refresh, run_snapshots
 from starloom.session import scratch_path
 from starloom.sources.export import publish_partitioned, read_partitioned
+from starloom.sources.schemas import LOAD_AUDIT_SCHEMA
 from starloom.sources.tables import read_sources, snapshot
 from starloom.sources.warehouse import Warehouse
 
@@ -319,3 +320,58 @@ def orders_by_month_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_path(spark, "orders_by_month")
     publish_partitioned(rows, path, "order_month", "order_date")
     return read_partitioned(spark, path, EXPORT_SCHEMA)
+
+
+# (table, foreign key column, referenced table, referenced key column)
+FOREIGN_KEYS = (
+    ("dim_distributor_shop", "dist_center_key", "dim_dist_center", "dist_center_key"),
+    ("dim_distributor_shop", "shop_key", "dim_shop", "shop_key"),
+    ("fact_shop_order", "distributor_shop_key", "dim_distributor_shop", "distributor_shop_key"),
+    ("fact_shop_order", "dist_center_key", "dim_dist_center", "dist_center_key"),
+    ("fact_shop_order", "shop_key", "dim_shop", "shop_key"),
+    ("fact_shop_transaction", "shop_order_key", "fact_shop_order", "shop_order_key"),
+)
+
+
+def key_integrity(wh: Warehouse) -> DataFrame:
+    """Per foreign key of the warehouse: rows, NULL keys and keys that resolve
+    to no row of the referenced table (which must be 0)."""
+    parts = []
+    for table, column, ref_table, ref_key in FOREIGN_KEYS:
+        refs = wh.read(ref_table).select(F.col(ref_key).alias("__ref")).distinct()
+        fk = wh.read(table).select(F.col(column).alias("__fk"))
+        joined = fk.join(refs, F.col("__fk") == F.col("__ref"), "left")
+        parts.append(
+            joined.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum(F.col("__fk").isNull().cast("long")).alias("null_keys"),
+                F.sum((F.col("__fk").isNotNull() & F.col("__ref").isNull()).cast("long")).alias("unresolved_keys"),
+            ).select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(ref_table).alias("references"),
+                "rows",
+                F.coalesce(F.col("null_keys"), F.lit(0)).alias("null_keys"),
+                F.coalesce(F.col("unresolved_keys"), F.lit(0)).alias("unresolved_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-key integrity of the warehouse after two incremental runs
+    (before 2024, then the full tables), including repaired keys."""
+    wh = fresh_warehouse(spark)
+    run_snapshots(read_sources(spark, source_dir), wh, [EARLIER_CUTOFF, None])
+    return key_integrity(wh)
+
+
+def load_audit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored load audit after two incremental runs: one row per run and
+    step with rows written, status and seconds, read back from the warehouse."""
+    wh = fresh_warehouse(spark)
+    run_snapshots(read_sources(spark, source_dir), wh, [EARLIER_CUTOFF, None])
+    return spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(wh.path(AUDIT_TABLE))
