@@ -165,3 +165,21 @@ def test_connected_groups_long_chain(spark):
     df = spark.createDataFrame(rows, "id bigint, c string, n string")
     got = connected_groups(df, "id", [("c", F.col("c")), ("n", F.col("n"))])
     assert {r.group_id for r in got.collect()} == {0}
+
+
+def test_shop_groups_on_real_shops(spark, sf01):
+    from starloom.functions import text_key
+    from starloom.plans.shops import shop_owner_groups
+    from starloom.sources.tables import read_sources
+
+    s = read_sources(spark, sf01)
+    got = {r.shop_id: (r.group_id, r.group_size) for r in shop_owner_groups(s).collect()}
+    rows = [
+        (r.id, r.c, r.n)
+        for r in s["shops"].select("id", text_key("shop_code").alias("c"), text_key("national_id").alias("n")).collect()
+    ]
+    want = _union_find(rows)
+    sizes = {}
+    for g in want.values():
+        sizes[g] = sizes.get(g, 0) + 1
+    assert got == {i: (g, sizes[g]) for i, g in want.items()}
