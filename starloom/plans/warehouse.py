@@ -130,13 +130,16 @@ def load_dim_delivery_man(sources: Sources, wh: Warehouse) -> LoadResult:
 
 # --- shop dimension --------------------------------------------------------
 
-def signed_up_codes(sources: Sources) -> DataFrame:
+def signed_up_codes(sources: Sources, shops: DataFrame | None = None) -> DataFrame:
     """Normalised shop codes of which some shop's national id matches a user's.
 
     A semi join, never a pairing: one national id shared by many shops and
-    accounts produces no fan-out. Returns distinct ``__code`` values.
+    accounts produces no fan-out. ``shops`` restricts the shops considered
+    (default: all). Returns distinct ``__code`` values.
     """
-    shops = sources["shops"].select("shop_code", text_key("national_id").alias("__nid"))
+    if shops is None:
+        shops = sources["shops"]
+    shops = shops.select("shop_code", text_key("national_id").alias("__nid"))
     user_ids = (
         sources["users"]
         .select(text_key("national_id").alias("__unid"))
@@ -149,20 +152,31 @@ def signed_up_codes(sources: Sources) -> DataFrame:
     return matched.select(text_key("shop_code").alias("__code")).filter(F.col("__code").isNotNull()).distinct()
 
 
-def shops_with_signup(sources: Sources) -> DataFrame:
-    """Every shop with ``sign_up`` 'Yes'/'No', decided per shop code over all
-    shops and all users."""
-    shops = sources["shops"]
-    codes = signed_up_codes(sources)
+def with_signup(shops: DataFrame, codes: DataFrame) -> DataFrame:
+    """``shops`` with ``sign_up`` 'Yes' when its normalised code is in ``codes``."""
     flagged = shops.join(codes, text_key(shops["shop_code"]) == F.col("__code"), "left")
     return flagged.withColumn(
         "sign_up", F.when(F.col("__code").isNull(), F.lit("No")).otherwise(F.lit("Yes"))
     ).drop("__code")
 
 
+def shops_with_signup(sources: Sources) -> DataFrame:
+    """Every shop with ``sign_up`` 'Yes'/'No', decided per shop code over all
+    shops and all users."""
+    return with_signup(sources["shops"], signed_up_codes(sources))
+
+
 def dim_shop_delta(sources: Sources, wh: Warehouse) -> DataFrame:
-    target = wh.read("dim_shop")
-    shops = new_rows(shops_with_signup(sources), target, "id", "shop_id")
+    """New shops with officer name and sign-up flag.
+
+    A new shop's flag depends only on shops sharing its code, so the sign-up
+    check runs over those shops alone instead of every shop on every run.
+    """
+    all_shops = sources["shops"]
+    shops = new_rows(all_shops, wh.read("dim_shop"), "id", "shop_id")
+    delta_codes = shops.select(text_key("shop_code").alias("__dcode")).filter(F.col("__dcode").isNotNull()).distinct()
+    peers = all_shops.join(delta_codes, text_key(all_shops["shop_code"]) == F.col("__dcode"), "left_semi")
+    shops = with_signup(shops, signed_up_codes(sources, peers))
     rso = sources["users"].select(
         F.col("id").alias("__rso_id"), full_name("first_name", "last_name").alias("rso_name")
     )
