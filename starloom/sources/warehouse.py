@@ -68,20 +68,27 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _open(self, table: str) -> DataFrame | None:
+        """The table's rows, or None when its folder does not exist yet.
+
+        Only a missing folder counts as an empty table; any other read error
+        is raised, so an unreadable target never makes every source row look
+        new.
+        """
         try:
-            self.spark.read.schema(self.schemas[table]).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+            return self.spark.read.schema(self.schemas[table]).parquet(self.path(table))
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def exists(self, table: str) -> bool:
+        return self._open(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows; an empty frame when it has never been written."""
-        schema = self.schemas[table]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            return empty_frame(self.spark, schema)
+        df = self._open(table)
+        return df if df is not None else empty_frame(self.spark, self.schemas[table])
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows after checking their columns against the table's schema."""
