@@ -12,18 +12,27 @@ from starloom.functions import is_paid
 MONEY_SUM = "decimal(28,2)"
 
 
-def paid_payments(transactions: DataFrame) -> DataFrame:
+def paid_payments(transactions: DataFrame, *columns: str) -> DataFrame:
     """Paid transactions, one row per id.
 
     Rows that share an id are copies of each other (overlapping extracts), so
-    any one of them stands for the payment.
+    any one of them stands for the payment. With ``columns``, only the id and
+    those columns are kept and duplicates collapse through a hash aggregation
+    on them; without, whole rows are reduced to one per id.
     """
-    return transactions.filter(is_paid("order_status")).dropDuplicates(["id"])
+    paid = transactions.filter(is_paid("order_status"))
+    return _one_per_id(paid, columns)
 
 
-def unique_payments(transactions: DataFrame) -> DataFrame:
-    """All transactions, one row per id."""
-    return transactions.dropDuplicates(["id"])
+def unique_payments(transactions: DataFrame, *columns: str) -> DataFrame:
+    """All transactions, one row per id (see :func:`paid_payments`)."""
+    return _one_per_id(transactions, columns)
+
+
+def _one_per_id(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    if columns:
+        return df.select("id", *[c for c in columns if c != "id"]).distinct()
+    return df.dropDuplicates(["id"])
 
 
 def count_if(cond: Column) -> Column:

@@ -85,12 +85,12 @@ def amount_checks(s: Sources) -> DataFrame:
         count_if(above).alias("c4"),
         money_sum(F.when(above, F.col("order_amount_to_pay"))).alias("c5"),
     )
-    tr = unique_payments(s["shop_order_transactions"])
+    tr = unique_payments(s["shop_order_transactions"], "amount")
     neg = tr.agg(
         count_if(F.col("amount") < 0).alias("c0"),
         money_sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("c1"),
     )
-    paid = paid_payments(s["shop_order_transactions"]).select("shop_order_id", "amount")
+    paid = paid_payments(s["shop_order_transactions"], "shop_order_id", "amount")
     to_pay = o.select(F.col("id").alias("__oid"), "order_amount_to_pay")
     big = F.col("amount") > F.col("order_amount_to_pay")
     above_order = paid.join(to_pay, paid["shop_order_id"] == F.col("__oid"), "inner").agg(
@@ -128,7 +128,7 @@ def duplicate_invoice_numbers(s: Sources) -> DataFrame:
 
 def retried_gateway_payments(s: Sources) -> DataFrame:
     """Gateway references recorded under two or more transaction ids."""
-    tr = unique_payments(s["shop_order_transactions"])
+    tr = unique_payments(s["shop_order_transactions"], "transaction_id", "order_status", "amount", "shop_order_id")
     paid = is_paid("order_status")
     return (
         tr.groupBy("transaction_id")
@@ -171,7 +171,7 @@ def national_id_links(s: Sources) -> DataFrame:
 
 def deferred_paid_transactions(s: Sources) -> DataFrame:
     """Paid payments a full load leaves out of the payment fact, with the reason."""
-    tr = paid_payments(s["shop_order_transactions"]).select(
+    tr = paid_payments(s["shop_order_transactions"], "shop_order_id", "delivery_qr_code").select(
         F.col("id").alias("shop_transaction_id"), "shop_order_id", "delivery_qr_code"
     )
     order_ids = s["shop_orders"].select(F.col("id").alias("__oid")).distinct()
@@ -291,7 +291,7 @@ def shared_qr_codes(s: Sources) -> DataFrame:
         .filter(F.col("holders") >= 2)
     )
     paid = (
-        paid_payments(s["shop_order_transactions"])
+        paid_payments(s["shop_order_transactions"], "delivery_qr_code")
         .select(text_key("delivery_qr_code").alias("__code"))
         .filter(F.col("__code").isNotNull())
         .groupBy("__code")
