@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from starloom.functions import month_text
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import AUDIT_TABLE, STEPS, audit_frame, month_starts, refresh, run_snapshots
+from starloom.plans.quality import require_source_schemas
 from starloom.session import scratch_path
 from starloom.sources.export import publish_partitioned, read_partitioned
 from starloom.sources.schemas import LOAD_AUDIT_SCHEMA
@@ -42,6 +43,13 @@ def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     return Warehouse(spark, scratch_path(spark, label))
 
 
+def checked_sources(spark: SparkSession, source_dir: str):
+    """The source tables, after checking their files carry the declared
+    columns and types; a refresh never starts on a mismatched source."""
+    require_source_schemas(spark, source_dir)
+    return read_sources(spark, source_dir)
+
+
 def _run(sources, wh: Warehouse, steps: tuple[int, ...]) -> None:
     for step, _, load in STEPS:
         if step in steps:
@@ -108,7 +116,7 @@ def distributor_shop_key_repair(spark: SparkSession, source_dir: str) -> DataFra
 def refresh_empty_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit of one full refresh into an empty warehouse."""
     wh = fresh_warehouse(spark)
-    return audit_frame(spark, refresh(read_sources(spark, source_dir), wh))
+    return audit_frame(spark, refresh(checked_sources(spark, source_dir), wh))
 
 
 RUN_AUDIT_SCHEMA = StructType(
@@ -124,7 +132,7 @@ RUN_AUDIT_SCHEMA = StructType(
 def two_run_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh from the rows dated before 2024, then from the full tables."""
     wh = fresh_warehouse(spark)
-    runs = run_snapshots(read_sources(spark, source_dir), wh, [EARLIER_CUTOFF, None])
+    runs = run_snapshots(checked_sources(spark, source_dir), wh, [EARLIER_CUTOFF, None])
     rows = [
         (i + 1, a.step, a.table_name, a.rows_written)
         for i, (_, audit) in enumerate(runs)
@@ -136,7 +144,7 @@ def two_run_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def rerun_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The audit of a second refresh on unchanged tables (all zero)."""
     wh = fresh_warehouse(spark)
-    sources = read_sources(spark, source_dir)
+    sources = checked_sources(spark, source_dir)
     refresh(sources, wh)
     return audit_frame(spark, refresh(sources, wh))
 
@@ -159,7 +167,7 @@ def monthly_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
     2026, then once on the full tables."""
     wh = fresh_warehouse(spark)
     cutoffs: list = month_starts(dt.date(2022, 2, 1), dt.date(2026, 1, 1)) + [None]
-    runs = run_snapshots(read_sources(spark, source_dir), wh, cutoffs)
+    runs = run_snapshots(checked_sources(spark, source_dir), wh, cutoffs)
     rows = [
         (c or FULL_TABLES_CUTOFF, a.step, a.table_name, a.rows_written)
         for c, audit in runs

@@ -213,3 +213,47 @@ def test_two_runs_write_each_id_once_and_keep_first_values(spark, tmp_root, sf01
     single = Warehouse(spark, f"{tmp_root}/single")
     refresh(sources, single)
     assert wh.read("fact_shop_transaction").count() == single.read("fact_shop_transaction").count()
+
+
+def _without_shop_key(rows):
+    return {r[:5] + r[6:] for r in rows}
+
+
+def test_stored_rows_change_only_through_the_key_repair(spark, tmp_root, sf001):
+    from starloom.plans.refresh import run_snapshots
+    from starloom.sources.tables import read_sources
+
+    sources = read_sources(spark, sf001)
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    run_snapshots(sources, wh, [dt.date(2024, 1, 1)])
+    before = {t: {tuple(r) for r in wh.read(t).collect()} for t in wh.schemas}
+    run_snapshots(sources, wh, [None])
+    for table, rows in before.items():
+        after = {tuple(r) for r in wh.read(table).collect()}
+        if table == "dim_distributor_shop":
+            # only shop_key (column 5) may change, and never back to NULL
+            assert _without_shop_key(rows) <= _without_shop_key(after)
+            old = {r[1]: r[5] for r in rows}
+            new = {r[1]: r[5] for r in after}
+            assert all(new[k] is not None for k, v in old.items() if v is not None)
+        else:
+            assert rows <= after
+
+
+def test_refresh_job_refuses_mismatched_sources(spark, tmp_root, sf001):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starloom.plans.quality import SchemaMismatch
+    from starloom.plans.warehouse_jobs import refresh_empty_warehouse
+
+    folder = f"{tmp_root}/sources"
+    shutil.copytree(sf001, folder)
+    table = pq.read_table(f"{folder}/principals.parquet")
+    # made-up damage for the test: the id column arrives as text
+    pq.write_table(table.set_column(0, "id", pa.array([str(x) for x in table.column(0).to_pylist()])),
+                   f"{folder}/principals.parquet")
+    with pytest.raises(SchemaMismatch):
+        refresh_empty_warehouse(spark, folder)
