@@ -24,20 +24,20 @@ def materialize_ranged(
     even after the inputs change (for example after appending to a target the
     delta was computed from) or an executor is lost.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     order_cols = [F.col(c) for c in order_by]
     # A hash of the whole row breaks ties between rows sharing the ordering
     # columns, so numbering never depends on arrival order.
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__tiebreak")
-    ranged = (
-        df.select("*", tiebreak)
-        .repartitionByRange(partitions, *order_cols, F.col("__tiebreak"))
-        .sortWithinPartitions(*order_cols, F.col("__tiebreak"))
-        .drop("__tiebreak")
-    )
+    range_cols = [*order_cols, F.col("__tiebreak")]
+    staged = df.select("*", tiebreak)
+    # Without an explicit count, adaptive execution merges adjacent small
+    # ranges, so a small delta is not spread over thousands of tiny files.
+    if partitions is None:
+        staged = staged.repartitionByRange(*range_cols)
+    else:
+        staged = staged.repartitionByRange(partitions, *range_cols)
+    ranged = staged.sortWithinPartitions(*range_cols).drop("__tiebreak")
     return ranged.checkpoint(eager=True)
 
 
