@@ -15,6 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_offsets(rows: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Attach per-(group, bucket) offsets to rows; NULL group values match each other."""
+    keys = [*group, "__bucket"]
+    renamed = offsets.select(
+        *[F.col(k).alias(f"__o_{i}") for i, k in enumerate(keys)],
+        *[c for c in offsets.columns if c not in keys],
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        c = rows[k].eqNullSafe(F.col(f"__o_{i}"))
+        cond = c if cond is None else cond & c
+    return rows.join(renamed, cond, "inner").drop(*[f"__o_{i}" for i in range(len(keys))])
+
+
 def running_total(
     df: DataFrame,
     group: Sequence[str],
@@ -52,7 +66,7 @@ def running_total(
         F.sum(v).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("__sum_in"),
         F.row_number().over(inside).alias("__pos"),
     )
-    joined = within.join(offsets, [*group, "__bucket"], "inner")
+    joined = _join_offsets(within, offsets, group)
     return joined.withColumn(total_name, F.col("__sum_before") + F.col("__sum_in")).withColumn(
         seq_name, (F.col("__cnt_before") + F.col("__pos")).cast("long")
     ).drop("__bucket", "__bsum", "__bcnt", "__sum_before", "__cnt_before", "__sum_in", "__pos")
@@ -95,7 +109,7 @@ def previous_value(
         F.lag(F.col(value)).over(inside).alias("__lag"),
         F.row_number().over(inside).alias("__pos"),
     )
-    joined = within.join(offsets, [*group, "__bucket"], "inner")
+    joined = _join_offsets(within, offsets, group)
     return joined.withColumn(
         previous_name,
         F.when(F.col("__pos") == 1, F.col("__prev_bucket_last")).otherwise(F.col("__lag")),

@@ -183,3 +183,12 @@ def test_shop_groups_on_real_shops(spark, sf01):
     for g in want.values():
         sizes[g] = sizes.get(g, 0) + 1
     assert got == {i: (g, sizes[g]) for i, g in want.items()}
+
+
+def test_running_total_keeps_null_groups(spark):
+    df = _payments(spark).withColumn("code", F.when(F.col("code") == "a", F.lit(None)).otherwise(F.col("code")))
+    got = running_total(df, ["code"], ["ts", "id"], "amount", F.to_date("ts"), "total", "seq")
+    assert got.count() == df.count()
+    w = Window.partitionBy("code").orderBy("ts", "id")
+    want = df.select("id", F.row_number().over(w).alias("seq"))
+    assert {r.id: r.seq for r in got.select("id", "seq").collect()} == {r.id: r.seq for r in want.collect()}
