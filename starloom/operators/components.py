@@ -64,10 +64,13 @@ def connected_groups(
         stepped = labels.join(node_min, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
         )
+        stepped = stepped.checkpoint(eager=True)
         # Pointer jumping: a node's label is a node of the same group, whose
-        # own label may already be smaller.
+        # own label may already be smaller. Every member of a large group
+        # carries the same label, so labels held by many nodes are split off
+        # (the other side has one row per label).
         jump = stepped.select(F.col("node").alias("__jn"), F.col("label").alias("__jl"))
-        jumped = stepped.join(jump, stepped["label"] == F.col("__jn"), "left").select(
+        jumped = skew_join(stepped, jump, "label", "__jn", "left", hot=hot_keys(stepped, "label")).select(
             "node", F.least(F.col("label"), F.coalesce(F.col("__jl"), F.col("label"))).alias("label")
         ).checkpoint(eager=True)
         changed = (

@@ -192,3 +192,15 @@ def test_running_total_keeps_null_groups(spark):
     w = Window.partitionBy("code").orderBy("ts", "id")
     want = df.select("id", F.row_number().over(w).alias("seq"))
     assert {r.id: r.seq for r in got.select("id", "seq").collect()} == {r.id: r.seq for r in want.collect()}
+
+
+def test_connected_groups_with_a_giant_group(spark, monkeypatch):
+    import starloom.operators.components as comp
+    from starloom.operators import skew
+
+    # a low threshold makes the shared national id and the giant group's label hot
+    monkeypatch.setattr(comp, "hot_keys", lambda df, key: skew.hot_keys(df, key, min_rows=50))
+    rows = [(i, f"c{i}", "shared" if i % 3 else f"n{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, c string, n string")
+    got = connected_groups(df, "id", [("c", F.col("c")), ("n", F.col("n"))])
+    assert {r.id: r.group_id for r in got.collect()} == _union_find(rows)
