@@ -1,4 +1,4 @@
-"""Running the reference SQL shipped beside the queries on DuckDB, and comparing results."""
+"""Running the DuckDB SQL shipped beside the queries, and comparing results."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ SOURCE_TABLES = (
 )
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 

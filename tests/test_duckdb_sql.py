@@ -3,7 +3,7 @@ import os
 import pytest
 
 from starloom.plans import jobs, warehouse_jobs
-from tests.reference import compare, duckdb_over, reference_sql
+from tests.duck import compare, duckdb_over, duckdb_sql
 
 LOADS = {
     "load_dim_dist_center": warehouse_jobs.dim_dist_center_first_load,
@@ -22,7 +22,7 @@ LOADS = {
     "incremental_key_gaps": warehouse_jobs.incremental_key_gaps,
 }
 
-SQL = reference_sql()
+SQL = duckdb_sql()
 
 
 def _job(name):
@@ -31,7 +31,7 @@ def _job(name):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_duckdb_sql(spark, data_root, name, folder):
     source_dir = f"{data_root}/{folder}"
     if not os.path.isdir(source_dir):
         pytest.skip(f"{source_dir} missing")
