@@ -12,10 +12,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins at runtime and splits
-# skewed shuffle partitions; the session time zone keeps calendar arithmetic on
+# skewed shuffle partitions; runtime bloom filters let a small delta prune the
+# large stored table it is joined with (stored order keys for new payments)
+# before the shuffle; the session time zone keeps calendar arithmetic on
 # zone-free timestamps predictable.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
