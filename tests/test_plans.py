@@ -1,6 +1,8 @@
 """Physical-plan properties the jobs are written for."""
 
+import contextlib
 import datetime as dt
+import io
 
 from starloom.plans import payments, quality, sales
 from starloom.plans.warehouse import fact_shop_transaction_rows
@@ -9,9 +11,11 @@ from starloom.sources.warehouse import Warehouse
 
 
 def _plan(df):
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_snapshot_filter_reaches_parquet_scan(spark, sf001):
