@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starloom.operators.keys import (
     assign_surrogate_keys,
@@ -53,8 +54,11 @@ def incremental_load(
     ensure_checkpoint_dir(delta.sparkSession)
     columns = warehouse.schemas[table].names
     if surrogate_key is None:
-        pinned = delta.checkpoint(eager=True)
-        n = pinned.count()
+        # The row count is observed while the checkpoint is written, so the
+        # pinned rows are not read a second time just to count them.
+        observed = Observation("delta")
+        pinned = delta.observe(observed, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+        n = int(observed.get["rows"])
         if n:
             warehouse.append(table, _sized(pinned.select(*columns), n, rows_per_file))
         return LoadResult(table, n)
