@@ -1,10 +1,12 @@
 """Ordered computations per group that stay parallel when one group is huge.
 
 A window partitioned by a hot key (one QR code with a tenth of all payments,
-one distributor shop with most orders) runs in a single task. These
-operators split each group by a coarse ordered bucket (a day, a month), work
-inside (group, bucket) partitions, and carry totals across buckets through a
-small per-bucket aggregate, so no task ever holds a whole group.
+one distributor shop with most orders) runs in a single task, and so does a
+window per (key, day) when one day is hot. These operators instead
+range-partition the rows by (group, order) -- the range bounds are sampled
+from the data, so a hot group or a hot day is cut into many slices -- work
+inside (group, slice) partitions, and carry totals across slices through a
+small per-(group, slice) table.
 """
 
 from __future__ import annotations
@@ -14,10 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import materialize_ranged
+
+
+def _sliced(df: DataFrame, group: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows pinned in range partitions of (group, order), tagged with ``__slice``."""
+    pinned = materialize_ranged(df, [*group, *order], partitions)
+    return pinned.withColumn("__slice", F.spark_partition_id())
+
 
 def _join_offsets(rows: DataFrame, offsets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Attach per-(group, bucket) offsets to rows; NULL group values match each other."""
-    keys = [*group, "__bucket"]
+    """Attach per-(group, slice) offsets to rows; NULL group values match each other."""
+    keys = [*group, "__slice"]
     renamed = offsets.select(
         *[F.col(k).alias(f"__o_{i}") for i, k in enumerate(keys)],
         *[c for c in offsets.columns if c not in keys],
@@ -34,33 +44,31 @@ def running_total(
     group: Sequence[str],
     order: Sequence[str],
     value: str,
-    bucket: Column,
     total_name: str = "running_total",
     seq_name: str = "seq",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position and a running sum of ``value`` within ``group``.
 
-    Rows are ordered by ``order`` (which must make the order total);
-    ``bucket`` is a coarse, order-preserving function of the ordering (for
-    example the calendar day of the first ordering column). NULL values count
-    as 0. Exact: the result equals a window over the whole group.
+    Rows are ordered by ``order``, which must make the order total. NULL
+    values count as 0. Exact: the result equals a window over the whole group.
     """
     g = [F.col(c) for c in group]
     v = F.coalesce(F.col(value), F.lit(0))
-    staged = df.withColumn("__bucket", bucket)
-    per_bucket = staged.groupBy(*group, "__bucket").agg(
-        F.sum(v).alias("__bsum"), F.count(F.lit(1)).alias("__bcnt")
+    staged = _sliced(df, group, order, partitions)
+    per_slice = staged.groupBy(*group, "__slice").agg(
+        F.sum(v).alias("__ssum"), F.count(F.lit(1)).alias("__scnt")
     )
-    # Totals of all earlier buckets of the group: a window over the small
-    # per-bucket table, one row per (group, bucket).
-    before = Window.partitionBy(*g).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    # Totals of the group's earlier slices: a window over the small
+    # per-slice table (a group spans at most as many rows as partitions).
+    before = Window.partitionBy(*g).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
         *group,
-        "__bucket",
-        F.coalesce(F.sum("__bsum").over(before), F.lit(0)).alias("__sum_before"),
-        F.coalesce(F.sum("__bcnt").over(before), F.lit(0)).alias("__cnt_before"),
+        "__slice",
+        F.coalesce(F.sum("__ssum").over(before), F.lit(0)).alias("__sum_before"),
+        F.coalesce(F.sum("__scnt").over(before), F.lit(0)).alias("__cnt_before"),
     )
-    inside = Window.partitionBy(*g, F.col("__bucket")).orderBy(*[F.col(c) for c in order])
+    inside = Window.partitionBy(*g, F.col("__slice")).orderBy(*[F.col(c) for c in order])
     within = staged.select(
         "*",
         F.sum(v).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("__sum_in"),
@@ -69,7 +77,7 @@ def running_total(
     joined = _join_offsets(within, offsets, group)
     return joined.withColumn(total_name, F.col("__sum_before") + F.col("__sum_in")).withColumn(
         seq_name, (F.col("__cnt_before") + F.col("__pos")).cast("long")
-    ).drop("__bucket", "__bsum", "__bcnt", "__sum_before", "__cnt_before", "__sum_in", "__pos")
+    ).drop("__slice", "__sum_before", "__cnt_before", "__sum_in", "__pos")
 
 
 def previous_value(
@@ -77,33 +85,32 @@ def previous_value(
     group: Sequence[str],
     order: Sequence[str],
     value: str,
-    bucket: Column,
     previous_name: str = "previous",
     seq_name: str = "seq",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the previous row's ``value`` and the 1-based position within ``group``.
 
-    Same bucketing as :func:`running_total`; the first row of a bucket takes
-    the last value of the nearest earlier non-empty bucket of its group. The
-    last value of a bucket is its maximum over the ordering columns, taken
-    with ``max_by`` on a struct of them.
+    Same slicing as :func:`running_total`; the first row of a slice takes the
+    last value of the group's nearest earlier slice, found with ``max_by``
+    on a struct of the ordering columns.
     """
     g = [F.col(c) for c in group]
-    staged = df.withColumn("__bucket", bucket)
+    staged = _sliced(df, group, order, partitions)
     order_key = F.struct(*[F.col(c) for c in order])
-    per_bucket = staged.groupBy(*group, "__bucket").agg(
-        F.max_by(F.col(value), order_key).alias("__blast"), F.count(F.lit(1)).alias("__bcnt")
+    per_slice = staged.groupBy(*group, "__slice").agg(
+        F.max_by(F.col(value), order_key).alias("__slast"), F.count(F.lit(1)).alias("__scnt")
     )
-    w = Window.partitionBy(*g).orderBy("__bucket")
-    offsets = per_bucket.select(
+    w = Window.partitionBy(*g).orderBy("__slice")
+    offsets = per_slice.select(
         *group,
-        "__bucket",
-        F.lag("__blast").over(w).alias("__prev_bucket_last"),
+        "__slice",
+        F.lag("__slast").over(w).alias("__prev_slice_last"),
         F.coalesce(
-            F.sum("__bcnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("__scnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__cnt_before"),
     )
-    inside = Window.partitionBy(*g, F.col("__bucket")).orderBy(*[F.col(c) for c in order])
+    inside = Window.partitionBy(*g, F.col("__slice")).orderBy(*[F.col(c) for c in order])
     within = staged.select(
         "*",
         F.lag(F.col(value)).over(inside).alias("__lag"),
@@ -112,9 +119,9 @@ def previous_value(
     joined = _join_offsets(within, offsets, group)
     return joined.withColumn(
         previous_name,
-        F.when(F.col("__pos") == 1, F.col("__prev_bucket_last")).otherwise(F.col("__lag")),
+        F.when(F.col("__pos") == 1, F.col("__prev_slice_last")).otherwise(F.col("__lag")),
     ).withColumn(seq_name, (F.col("__cnt_before") + F.col("__pos")).cast("long")).drop(
-        "__bucket", "__prev_bucket_last", "__cnt_before", "__lag", "__pos"
+        "__slice", "__prev_slice_last", "__cnt_before", "__lag", "__pos"
     )
 
 

@@ -1,8 +1,8 @@
 """Sales and ordering reports over shop orders.
 
 Orders are heavily skewed towards a few distributor shops. Aggregations are
-partial (map-side) so that is harmless; ordered per-shop computations split
-each shop by month and per-centre rankings run in two exact phases.
+partial (map-side) so that is harmless; ordered per-shop computations cut
+each shop into range slices and per-centre rankings run in two exact phases.
 """
 
 from __future__ import annotations
@@ -221,9 +221,9 @@ def outstanding_receivables(s: Sources) -> DataFrame:
 def order_gap_days(s: Sources) -> DataFrame:
     """Days between consecutive orders of each distributor shop.
 
-    The previous order is found inside (shop, month) partitions, with the last
-    order of the nearest earlier month carried over, so a shop with most of
-    the orders is still spread over many tasks.
+    The previous order is found inside range slices of (shop, time), with the
+    last order of the shop's earlier slice carried over, so a shop with most
+    of the orders is still spread over many tasks.
     """
     o = s["shop_orders"].select(
         F.col("id").alias("shop_order_id"), "distributor_shop_id", "order_date"
@@ -233,7 +233,6 @@ def order_gap_days(s: Sources) -> DataFrame:
         ["distributor_shop_id"],
         ["order_date", "shop_order_id"],
         "order_date",
-        F.trunc(F.to_date("order_date"), "month"),
         previous_name="__prev",
         seq_name="order_seq",
     )

@@ -93,7 +93,7 @@ def _payments(spark, n=600):
 
 def test_running_total_equals_whole_group_window(spark):
     df = _payments(spark)
-    got = running_total(df, ["code"], ["ts", "id"], "amount", F.to_date("ts"), "total", "seq")
+    got = running_total(df, ["code"], ["ts", "id"], "amount", "total", "seq", partitions=7)
     w = Window.partitionBy("code").orderBy("ts", "id")
     want = df.select(
         "id",
@@ -107,7 +107,7 @@ def test_running_total_equals_whole_group_window(spark):
 
 def test_previous_value_equals_lag(spark):
     df = _payments(spark)
-    got = previous_value(df, ["code"], ["ts", "id"], "ts", F.to_date("ts"), "prev", "seq")
+    got = previous_value(df, ["code"], ["ts", "id"], "ts", "prev", "seq", partitions=7)
     w = Window.partitionBy("code").orderBy("ts", "id")
     want = df.select("id", F.lag("ts").over(w).alias("prev"), F.row_number().over(w).alias("seq"))
     assert {r.id: (r.prev, r.seq) for r in got.select("id", "prev", "seq").collect()} == {
@@ -187,7 +187,7 @@ def test_shop_groups_on_real_shops(spark, sf01):
 
 def test_running_total_keeps_null_groups(spark):
     df = _payments(spark).withColumn("code", F.when(F.col("code") == "a", F.lit(None)).otherwise(F.col("code")))
-    got = running_total(df, ["code"], ["ts", "id"], "amount", F.to_date("ts"), "total", "seq")
+    got = running_total(df, ["code"], ["ts", "id"], "amount", "total", "seq", partitions=5)
     assert got.count() == df.count()
     w = Window.partitionBy("code").orderBy("ts", "id")
     want = df.select("id", F.row_number().over(w).alias("seq"))
