@@ -355,16 +355,21 @@ def fact_shop_transaction_rows(
     (NULLs equal), but differently named holders give one row each. One code
     carries a large share of payments, so that join splits off hot codes.
     """
-    tr = transactions.filter(is_paid("order_status"))
+    paid = transactions.filter(is_paid("order_status"))
     if hot is None:
-        hot = hot_keys(tr.select(text_key("delivery_qr_code").alias("__qr")), "__qr")
-    tr = new_rows(tr, wh.read("fact_shop_transaction"), "id", "shop_transaction_id")
+        hot = hot_keys(paid.select(text_key("delivery_qr_code").alias("__qr")), "__qr")
+    # Copies of a landed row collapse map-side before any join on the id, so
+    # a row repeated many times never becomes a skewed join key.
+    tr = new_rows(paid.distinct(), wh.read("fact_shop_transaction"), "id", "shop_transaction_id")
     orders = wh.read("fact_shop_order").select(F.col("shop_order_id").alias("__so_id"), "shop_order_key")
     tr = tr.join(orders, tr["shop_order_id"] == F.col("__so_id"), "inner")
     tr = tr.withColumn("__qr", text_key("delivery_qr_code"))
-    men = wh.read("dim_delivery_man").select(
-        text_key("qr_code").alias("__man_qr"),
-        full_name("first_name", "last_name").alias("deliveryman_name"),
+    # Holders of one code with the same name would only repeat output rows;
+    # one row per (code, name) keeps the pairing from multiplying them.
+    men = (
+        wh.read("dim_delivery_man")
+        .select(text_key("qr_code").alias("__man_qr"), full_name("first_name", "last_name").alias("deliveryman_name"))
+        .distinct()
     )
     paired = skew_join(tr, men, "__qr", "__man_qr", "inner", hot=hot)
     return paired.select(
