@@ -33,6 +33,7 @@ from starloom.sources.warehouse import Warehouse
 
 Sources = Mapping[str, DataFrame]
 
+# Role id that marks field sales officers in user_roles.
 SALES_OFFICER_ROLE = 4
 
 
