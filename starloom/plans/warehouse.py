@@ -352,9 +352,12 @@ def fact_shop_transaction_rows(
 
     Both lookups are required: a payment whose parent is missing waits for a
     later run. The delivery man is found by QR code, which is not unique, so
-    a payment can pair with several men; identical output rows then collapse
-    (NULLs equal), but differently named holders give one row each. One code
-    carries a large share of payments, so that join splits off hot codes.
+    a payment can pair with several men. Output rows are distinct (NULLs
+    equal): copies of a landed row collapse before the joins, holders of one
+    code collapse to one row per name, and stored order ids are unique, so
+    differently named holders give one row each and nothing else repeats.
+    One code carries a large share of payments, so that join splits off hot
+    codes.
     """
     paid = transactions.filter(is_paid("order_status"))
     if hot is None:
@@ -388,7 +391,7 @@ def fact_shop_transaction_rows(
         F.lit("Paid").alias("modified_or_actual_status"),
         F.lit(0).cast("int").alias("wallet_tr_id"),
         "shop_order_key",
-    ).distinct()
+    )
 
 
 def fact_shop_transaction_delta(sources: Sources, wh: Warehouse) -> DataFrame:
