@@ -12,20 +12,26 @@ from starloom.operators.keys import (
     repair_keys,
     stale_keys,
 )
+from starloom.operators.components import connected_groups
 from starloom.operators.skew import hot_keys, skew_join
+from starloom.operators.windows import previous_value, running_total, top_n_per_group
 
 __all__ = [
     "ConflictingKeys",
     "LoadResult",
     "assign_surrogate_keys",
     "check_single_resolution",
+    "connected_groups",
     "hot_keys",
     "incremental_load",
     "lookup_keys",
     "materialize_ranged",
     "new_rows",
     "partition_counts",
+    "previous_value",
     "repair_keys",
+    "running_total",
     "skew_join",
     "stale_keys",
+    "top_n_per_group",
 ]
