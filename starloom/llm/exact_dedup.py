@@ -74,20 +74,22 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id") ->
     ``kept``. An empty batch leaves the index as it is.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("__id"), text_digest(F.col("text")).alias("digest")
-    ).withColumn("__part", F.pmod(F.xxhash64("__id"), F.lit(SPREAD)).cast("int"))
+    rows = docs.select(F.col(id_col).cast("long").alias("__id"), text_digest(F.col("text")).alias("digest"))
     # Hashed once; the passes below read ids and digests only.
     rows = rows.checkpoint(eager=True)
+    # A text and its share of the copies form one key, so that no pass deals
+    # rows out by text alone.
+    share = F.struct("digest", F.pmod(F.xxhash64("__id"), F.lit(SPREAD)).cast("int").alias("part"))
+    rows = rows.select("__id", share.alias("share"))
 
-    parts = rows.groupBy("digest", "__part").agg(F.max("__id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-    groups = parts.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
+    parts = rows.groupBy("share").agg(F.max("__id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy("share.digest").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
     index.add(groups)
 
     # At most SPREAD rows of a text meet its index entry; each of them then
     # meets its own share of the copies.
-    found = parts.select("digest", "__part").join(index.entries().hint("merge"), "digest")
-    return rows.join(found, ["digest", "__part"]).select(
+    found = parts.select("share", "share.digest").join(index.entries().hint("merge"), "digest")
+    return rows.join(found, "share").select(
         F.col("__id").alias(id_col),
         "keep_id",
         "group_size",

@@ -6,11 +6,14 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixture
+from starloom.llm import exact_dedup, mixture, packing
 from starloom.session import scratch_path
 
 
@@ -18,6 +21,11 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def tokenizer_json(path: str | None = None) -> str:
+    """The tokenizer file at ``path``, by default byte_bpe_50k.json in $TOKENIZER_DIR."""
+    return Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").read_text()
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copies of each text and the one that stays, through a new digest index."""
     index = exact_dedup.DigestIndex(
@@ -32,3 +40,14 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a 5:2:1 mix of the sources takes from each document."""
     return mixture.allocate(documents(spark, source_dir))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens.
+
+    One row per piece; its ids are given by their CRC-32.
+    """
+    pieces = packing.pack(documents(spark, source_dir), tokenizer_json())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
