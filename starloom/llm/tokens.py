@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +20,8 @@ import numpy as np
 CACHED_WORDS = 500_000
 # Longer chunks (text without spaces) are encoded but not kept.
 CACHED_CHARS = 64
+# Texts are cut into words this many characters at a time.
+STEP_CHARS = 1_000_000
 
 _SPACE_RUN = re.compile(r"\s | \s")
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -37,14 +39,25 @@ class TextEncoder:
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text and the end id, as little-endian uint32 arrays.
 
         A NULL text is the empty text.
         """
+        step: list[str] = []
+        chars = 0
+        for text in texts:
+            step.append(text or "")
+            chars += len(step[-1])
+            if chars >= STEP_CHARS:
+                yield from self._encode(step)
+                step, chars = [], 0
+        yield from self._encode(step)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._cache) > CACHED_WORDS:
             self._older, self._cache = self._cache, {}
-        chunks = [self._chunks(t or "") for t in texts]
+        chunks = [self._chunks(t) for t in texts]
         unknown = set().union(*chunks) - self._cache.keys()
         met = unknown & self._older.keys()
         self._cache.update((c, self._older[c]) for c in met)
