@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixture, packing
+from starloom.llm import exact_dedup, mixture, near_dedup, packing
 from starloom.session import scratch_path
 
 
@@ -42,6 +42,11 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixture.allocate(documents(spark, source_dir))
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 75% of their five-word shingles."""
+    return near_dedup.group_near_duplicates(documents(spark, source_dir))
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens.
 
