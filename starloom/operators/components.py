@@ -1,14 +1,9 @@
-"""Connected groups of rows linked through shared attribute values.
+"""Connected components of a graph held as a table of edges.
 
-Rows are linked when they share any of several attributes (a shop code, an
-owner's national id); groups are the connected sets, taken transitively.
-The graph is kept bipartite (row -- value), so a value shared by a million
-rows is a million edges, never a million squared pairs.
-
-Labels propagate by alternating minimum aggregations (value takes the
-smallest label of its rows, row takes the smallest label of its values) plus
-pointer jumping (a row adopts its label's own label), which shortens long
-chains to logarithmically many rounds. Every round is checkpointed under
+Two steps alternate: every node points its larger neighbours at the smallest
+node next to it, then every node points its smaller neighbours at the smallest
+of them. Chains of any length and any numbering shrink to stars around their
+smallest node in logarithmically many rounds. Every round is checkpointed under
 ``spark.checkpoint.dir`` to cut lineage.
 """
 
@@ -19,67 +14,95 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import hot_keys, skew_join
 from starloom.session import ensure_checkpoint_dir
 
+# Neighbours of one node are dealt to this many groups, so that a node with a
+# third of all edges does not land in one task.
+SPREAD = 64
+
+
+def with_smallest(df: DataFrame, key: str, value: str, name: str, size: str | None = None) -> DataFrame:
+    """``df`` with the smallest ``value`` of each ``key`` in a column ``name``.
+
+    ``size`` names a further column for the number of rows of the key. A key's
+    rows are spread by their value; rows with a NULL key are dropped.
+    """
+    share = F.struct(F.col(key), F.pmod(F.xxhash64(value), F.lit(SPREAD)).alias("part"))
+    rows = df.filter(F.col(key).isNotNull()).withColumn("__share", share)
+    parts = rows.groupBy("__share").agg(F.min(value).alias("__least"), F.count(F.lit(1)).alias("__rows"))
+    facts = [F.min("__least").alias(name)] + ([F.sum("__rows").alias(size)] if size else [])
+    least = parts.groupBy(F.col(f"__share.{key}").alias("__key")).agg(*facts)
+    found = parts.select("__share", F.col(f"__share.{key}").alias("__key")).join(least, "__key").drop("__key")
+    return rows.join(found, "__share").drop("__share")
+
+
+def _point_larger(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours point at the smallest node next to it, or at itself."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    found = with_smallest(both.toDF("node", "next"), "node", "next", "least")
+    return found.filter(F.col("next") > F.col("node")).select(
+        F.col("next").alias("high"), F.least("node", "least").alias("low")
+    )
+
+
+def _point_smaller(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours point at the smallest of them."""
+    found = with_smallest(edges.toDF("node", "next"), "node", "next", "least")
+    return found.select(
+        F.explode(F.array(F.struct(F.col("node").alias("high"), F.col("least").alias("low")),
+                          F.struct(F.col("next").alias("high"), F.col("least").alias("low")))).alias("e")
+    ).select("e.*")
+
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.filter(F.col("high") != F.col("low")).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that ``edges`` link to another one.
+
+    ``edges`` has two columns of comparable ids, in any order and with any
+    repeats. ``component`` is the smallest id that can be reached. Rows with a
+    NULL and links of a node to itself are ignored; without links the result is
+    empty.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = (F.col(c) for c in edges.columns)
+    linked = edges.filter(a.isNotNull() & b.isNotNull())
+    stars = _tidy(linked.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))).checkpoint(eager=True)
+    seen = _fingerprint(stars)
+    while seen[0]:
+        stars = _tidy(_point_smaller(_tidy(_point_larger(stars)))).checkpoint(eager=True)
+        now = _fingerprint(stars)
+        if now == seen:
+            break
+        seen = now
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
 
-def connected_groups(
-    df: DataFrame,
-    id_col: str,
-    link_values: Sequence[tuple[str, Column]],
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_groups(df: DataFrame, id_col: str, link_values: Sequence[tuple[str, Column]]) -> DataFrame:
     """Return (``id_col``, group_id) with group_id the smallest id of its group.
 
     ``link_values`` are (tag, expression) pairs; rows whose expressions are
-    equal and not NULL are linked (values of different tags never link). Raises
-    if the labels have not settled after ``max_rounds`` rounds.
+    equal and not NULL are linked (values of different tags never link). A
+    value shared by many rows links each of them to the smallest one, so it
+    costs one edge per row and never a pair of rows.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     edges = None
     for tag, expr in link_values:
-        e = df.select(F.col(id_col).alias("node"), F.concat(F.lit(tag + ":"), expr).alias("value")).filter(
-            F.col("value").isNotNull()
-        )
+        held = df.select(F.col(id_col).alias("node"), F.concat(F.lit(tag + ":"), expr).alias("value"))
+        e = with_smallest(held.distinct(), "value", "node", "least").select("node", "least")
         edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint(eager=True)
-    labels = df.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    # Values shared by very many rows; their labels reach those rows through a
-    # broadcast instead of one oversized shuffle partition.
-    hot = hot_keys(edges, "value")
-
-    for _ in range(max_rounds):
-        value_min = (
-            edges.join(labels, "node")
-            .groupBy("value")
-            .agg(F.min("label").alias("vlabel"))
-            .withColumnRenamed("value", "__value")
-        )
-        node_min = (
-            skew_join(edges, value_min, "value", "__value", "inner", hot=hot)
-            .groupBy("node")
-            .agg(F.min("vlabel").alias("nlabel"))
-        )
-        stepped = labels.join(node_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        )
-        stepped = stepped.checkpoint(eager=True)
-        # Pointer jumping: a node's label is a node of the same group, whose
-        # own label may already be smaller. Every member of a large group
-        # carries the same label, so labels held by many nodes are split off
-        # (the other side has one row per label).
-        jump = stepped.select(F.col("node").alias("__jn"), F.col("label").alias("__jl"))
-        jumped = skew_join(stepped, jump, "label", "__jn", "left", hot=hot_keys(stepped, "label")).select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__jl"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "__old"), "node")
-            .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("node").alias(id_col), F.col("label").alias("group_id"))
-    raise RuntimeError(f"connected groups did not settle in {max_rounds} rounds")
+    groups = connected_components(edges).withColumnRenamed("node", "__node")
+    return (
+        df.select(id_col)
+        .distinct()
+        .join(groups, F.col(id_col) == F.col("__node"), "left")
+        .select(id_col, F.coalesce("component", id_col).alias("group_id"))
+    )

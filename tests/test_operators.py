@@ -167,6 +167,27 @@ def test_connected_groups_long_chain(spark):
     assert {r.group_id for r in got.collect()} == {0}
 
 
+def test_components_of_a_chain_numbered_backwards_settle_quickly(spark, monkeypatch):
+    import starloom.operators.components as comp
+
+    rounds = []
+    fingerprint = comp._fingerprint
+    monkeypatch.setattr(comp, "_fingerprint", lambda edges: rounds.append(1) or fingerprint(edges))
+    ids = [0, *range(299, 0, -1)]
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a bigint, b bigint")
+    got = comp.connected_components(chain).collect()
+    assert {r.node for r in got} == set(ids)
+    assert {r.component for r in got} == {0}
+    assert len(rounds) <= 15
+
+
+def test_components_without_links(spark):
+    from starloom.operators.components import connected_components
+
+    odd = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a bigint, b bigint")
+    assert connected_components(odd).count() == 0
+
+
 def test_shop_groups_on_real_shops(spark, sf01):
     from starloom.functions import text_key
     from starloom.plans.shops import shop_owner_groups
@@ -194,12 +215,7 @@ def test_running_total_keeps_null_groups(spark):
     assert {r.id: r.seq for r in got.select("id", "seq").collect()} == {r.id: r.seq for r in want.collect()}
 
 
-def test_connected_groups_with_a_giant_group(spark, monkeypatch):
-    import starloom.operators.components as comp
-    from starloom.operators import skew
-
-    # a low threshold makes the shared national id and the giant group's label hot
-    monkeypatch.setattr(comp, "hot_keys", lambda df, key: skew.hot_keys(df, key, min_rows=50))
+def test_connected_groups_with_a_giant_group(spark):
     rows = [(i, f"c{i}", "shared" if i % 3 else f"n{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "id bigint, c string, n string")
     got = connected_groups(df, "id", [("c", F.col("c")), ("n", F.col("n"))])
