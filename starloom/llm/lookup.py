@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a table that every executor may hold a copy of.
+# Rows of a narrow table that every executor may hold a copy of.
 BROADCAST_ROWS = 100_000
+# Ids (8 bytes each) that every executor may hold a copy of.
+BROADCAST_IDS = 2_000_000
 # Tasks among which the rows of one key are spread when the table is larger.
 SPREAD = 64
 
@@ -27,3 +29,13 @@ def attach(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int = BR
     return dealt.join(
         repeated, dealt[key].eqNullSafe(F.col("__key")) & (F.col("__share") == F.col("__of"))
     ).drop("__key", "__share", "__of")
+
+
+def keep_listed(rows: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Rows whose key is in ``ids``: one column of that name, already materialised.
+
+    Up to ``broadcast_ids`` ids are sent to the executors, so that ``rows`` need
+    not be shuffled; more are met in a shuffled join.
+    """
+    (key,) = ids.columns
+    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, key, "left_semi")

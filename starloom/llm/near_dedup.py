@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.lookup import keep_listed
 from starloom.llm.shingles import mix64, text_shingles, text_words
 from starloom.operators.components import connected_components, with_smallest
 from starloom.session import ensure_checkpoint_dir
@@ -163,15 +164,16 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     # One candidate per set: the smallest id that has it.
     same_set = with_smallest(signed.filter("doc_id is not null"), "set_key", "doc_id", "first")
     copies = same_set.select("doc_id", "first").filter("doc_id != first")
-    candidates = same_set.filter("doc_id = first").select("doc_id", F.explode("bands").alias("bucket")).distinct()
-    members = (
-        with_smallest(candidates, "bucket", "doc_id", "pivot", size="rows").filter("rows > 1").checkpoint(eager=True)
+    candidates = same_set.filter("doc_id = first").select("doc_id", F.explode("bands").alias("bucket"))
+    # Most buckets hold one document; those with more are found from the keys alone.
+    shared = candidates.groupBy("bucket").count().filter("count > 1").select("bucket").checkpoint(eager=True)
+    members = with_smallest(keep_listed(candidates, shared), "bucket", "doc_id", "pivot", size="rows").checkpoint(
+        eager=True
     )
-    wanted = members.select("doc_id").distinct()
+    wanted = members.select("doc_id").distinct().checkpoint(eager=True)
     sets = (
-        texts.join(wanted, "doc_id", "left_semi")
+        keep_listed(texts, wanted)
         .mapInArrow(_full_sets, "id bigint, shingles binary, sketch binary")
-        .dropDuplicates(["id"])
         .checkpoint(eager=True)
     )
 
