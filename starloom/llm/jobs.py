@@ -10,10 +10,10 @@ import os
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixture, near_dedup, packing
+from starloom.llm import exact_dedup, mixture, near_dedup, packing, pii
 from starloom.session import scratch_path
 
 
@@ -26,6 +26,30 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json").read_text()
 
 
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every text.
+
+    ``n_<kind>`` and ``base_sha256`` cover the spans in strict formats;
+    ``spans`` lists all of them as kind:start:end, joined by commas.
+    """
+    docs = documents(spark, source_dir)
+    found = pii.find_spans(docs, pii.train_scorer(docs))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(number, pii.KINDS),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copies of each text and the one that stays, through a new digest index."""
     index = exact_dedup.DigestIndex(
