@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixture, near_dedup, packing, pii
+from starloom.llm import exact_dedup, language, mixture, near_dedup, packing, pii
 from starloom.session import scratch_path
 
 
@@ -66,6 +66,22 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixture.allocate(documents(spark, source_dir))
 
 
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, from its wording and its source's other documents."""
+    docs = documents(spark, source_dir)
+    nothing = F.lit(None).cast("string")
+    evidence = docs.select(
+        "doc_id", "text", nothing.alias("declared"), nothing.alias("suffix"), F.col("source").alias("host"), nothing.alias("domain")
+    )
+    return language.identify(evidence, language.train_text_model(docs))
+
+
+def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each web page, also from its markup, address and host."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet")
+    return language.identify(language.page_evidence(pages), language.train_text_model(documents(spark, source_dir)))
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 75% of their five-word shingles."""
     return near_dedup.group_near_duplicates(documents(spark, source_dir))

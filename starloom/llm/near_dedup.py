@@ -192,15 +192,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     grouped = members.join(found, members["doc_id"] == found["node"], "left").select(
         "doc_id", "bucket", "rows", F.coalesce("component", "doc_id").alias("component")
     )
+    grouped = grouped.checkpoint(eager=True)
     mixed = (
-        with_smallest(grouped, "bucket", "component", "least")
-        .filter(F.col("component") != F.col("least"))
+        grouped.groupBy("bucket")
+        .agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        .filter("least < most")
         .select("bucket")
-        .distinct()
+        .checkpoint(eager=True)
     )
     # Every pair of blocks of a bucket meets once; a block also meets itself.
     pairs = (
-        grouped.join(mixed, "bucket")
+        keep_listed(grouped, mixed)
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
         .select(

@@ -9,16 +9,17 @@ without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
 # Bytes of text hashed at a time; the working arrays take about 60 times as much.
-STEP_BYTES = 1_000_000
+STEP_BYTES = 1 << 18
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_ODD = 0x9E3779B97F4A7C15
+_INVERSE = pow(_ODD, -1, 1 << 64)
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -35,7 +36,9 @@ _IS_UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _VALUE = mix64(np.where(_IS_UPPER, _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
@@ -58,9 +61,10 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     # A word's hash is a polynomial in its bytes: the difference of two running
     # sums, moved to where the word starts.
+    size = max(STEP_BYTES, 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers(_ODD, len(data)), out=sums[1:])
-    hashes = (sums[end] - sums[begin]) * _powers(_INVERSE, len(data))[begin]
+    np.cumsum(_VALUE[data] * _powers(_ODD, size)[: len(data)], out=sums[1:])
+    hashes = (sums[end] - sums[begin]) * _powers(_INVERSE, size)[begin]
     return mix64(hashes + (end - begin).astype(np.uint64)), np.searchsorted(begin, bounds)
 
 
@@ -71,7 +75,7 @@ def text_shingles(words: np.ndarray) -> np.ndarray:
         return words
     runs = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
-        runs = mix64(runs ^ words[k : len(words) - n + 1 + k]) + _ODD
+        runs = mix64(runs ^ words[k : len(words) - n + 1 + k]) + np.uint64(_ODD)
     runs.sort()
     keep = np.ones(len(runs), bool)
     np.not_equal(runs[1:], runs[:-1], out=keep[1:])
