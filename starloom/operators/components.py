@@ -58,8 +58,14 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("high") != F.col("low")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node points at two others, or at one that points on."""
+    ends = edges.select(
+        F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("points")),
+                          F.struct(F.col("low").alias("node"), F.lit(0).alias("points")))).alias("e")
+    ).select("e.*")
+    points = ends.groupBy("node").agg(F.sum("points").alias("out"), F.min("points").alias("ends"))
+    return not points.filter("out > 1 or (out = 1 and ends = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -74,13 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in edges.columns)
     linked = edges.filter(a.isNotNull() & b.isNotNull())
     stars = _tidy(linked.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))).checkpoint(eager=True)
-    seen = _fingerprint(stars)
-    while seen[0]:
+    while _unsettled(stars):
         stars = _tidy(_point_smaller(_tidy(_point_larger(stars)))).checkpoint(eager=True)
-        now = _fingerprint(stars)
-        if now == seen:
-            break
-        seen = now
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )

@@ -171,8 +171,8 @@ def test_components_of_a_chain_numbered_backwards_settle_quickly(spark, monkeypa
     import starloom.operators.components as comp
 
     rounds = []
-    fingerprint = comp._fingerprint
-    monkeypatch.setattr(comp, "_fingerprint", lambda edges: rounds.append(1) or fingerprint(edges))
+    unsettled = comp._unsettled
+    monkeypatch.setattr(comp, "_unsettled", lambda edges: rounds.append(1) or unsettled(edges))
     ids = [0, *range(299, 0, -1)]
     chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a bigint, b bigint")
     got = comp.connected_components(chain).collect()
