@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starloom.llm.shingles import mix64, text_shingles, text_words
 
@@ -38,7 +39,7 @@ def sketch(shingles: np.ndarray) -> bytes:
     return (values[0::2] << 4 | values[1::2]).tobytes()
 
 
-@arrow_udf(StringType())
+@F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """A text's fingerprint: one hexadecimal digit per bin; empty without words.
 
@@ -48,19 +49,15 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([sketch(s).hex() if len(s) else "" for s in sets], pa.string())
 
 
-@arrow_udf(DoubleType())
-def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+def likeness(one: Column | str, other: Column | str) -> Column:
     """Estimated Jaccard similarity (0 to 1) of the shingles behind two fingerprints.
 
     Two empty fingerprints are alike; an empty one is like no other. NULL
     when either is NULL.
     """
-
-    def digits(column: pa.Array) -> np.ndarray:
-        padded = b"".join((v or "").encode().ljust(BINS) for v in column.to_pylist())
-        return np.frombuffer(padded, np.uint8).reshape(-1, BINS)
-
-    equal = (digits(one) == digits(other)).mean(axis=1)
+    one, other = F.col(one) if isinstance(one, str) else one, F.col(other) if isinstance(other, str) else other
+    pairs = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a == b)
+    equal = F.size(F.filter(pairs, lambda same: same)) / BINS
     by_chance = 1 / (1 << STORED_BITS)
-    missing = np.array(one.is_null()) | np.array(other.is_null())
-    return pa.array(np.clip((equal - by_chance) / (1 - by_chance), 0, 1), mask=missing)
+    estimate = F.greatest(F.lit(0.0), (equal - by_chance) / (1 - by_chance))
+    return F.when(one == other, F.lit(1.0)).when((one == "") | (other == ""), F.lit(0.0)).otherwise(estimate)

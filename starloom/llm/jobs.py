@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, language, mixture, near_dedup, packing, pii
+from starloom.llm import exact_dedup, language, line_dedup, mixture, near_dedup, packing, pii
 from starloom.session import scratch_path
 
 
@@ -66,14 +66,21 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return mixture.allocate(documents(spark, source_dir))
 
 
+def document_evidence(docs: DataFrame) -> DataFrame:
+    """Documents as evidence of their language: their text, and their source as the host."""
+    nothing = F.lit(None).cast("string")
+    return docs.select(
+        "doc_id",
+        "text",
+        F.col("source").alias("host"),
+        *[nothing.alias(c) for c in ("declared", "suffix", "domain")],
+    )
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of each document, from its wording and its source's other documents."""
     docs = documents(spark, source_dir)
-    nothing = F.lit(None).cast("string")
-    evidence = docs.select(
-        "doc_id", "text", nothing.alias("declared"), nothing.alias("suffix"), F.col("source").alias("host"), nothing.alias("domain")
-    )
-    return language.identify(evidence, language.train_text_model(docs))
+    return language.identify(document_evidence(docs), language.train_text_model(docs))
 
 
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,6 +89,11 @@ def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return language.identify(language.page_evidence(pages), language.train_text_model(documents(spark, source_dir)))
 
 
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that an earlier document or line already has."""
+    return line_dedup.remove_repeated_lines(documents(spark, source_dir).select("doc_id", "text"))
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 75% of their five-word shingles."""
     return near_dedup.group_near_duplicates(documents(spark, source_dir))

@@ -39,3 +39,9 @@ def keep_listed(rows: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_
     """
     (key,) = ids.columns
     return rows.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, key, "left_semi")
+
+
+def without_listed(rows: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Rows whose key is not in ``ids``, in the manner of :func:`keep_listed`; NULL keys stay."""
+    (key,) = ids.columns
+    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, key, "left_anti")

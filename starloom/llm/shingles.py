@@ -82,15 +82,24 @@ def text_shingles(words: np.ndarray) -> np.ndarray:
     return runs[keep]
 
 
-def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The word hashes of each text of a string array; NULL is the empty text."""
+def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of a string array, some texts at a time.
+
+    Yields the hashes and each text's first word in them, as
+    :func:`word_hashes` returns them. NULL is the empty text.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + STEP_BYTES, "right")) - 1)
-        hashes, starts = word_hashes(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
+        yield word_hashes(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
+        i = j
+
+
+def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text of a string array."""
+    for hashes, starts in word_runs(texts):
         for a, b in zip(starts, starts[1:]):
             yield hashes[a:b]
-        i = j
