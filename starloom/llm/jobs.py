@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, language, line_dedup, mixture, near_dedup, packing, pii
+from starloom.llm import exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii
 from starloom.session import scratch_path
 
 
@@ -108,3 +108,12 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's token ids lie in compressed files, as read back from them."""
+    path = scratch_path(spark, "token-ids")
+    id_files.write_ids(documents(spark, source_dir), path, tokenizer_json())
+    return id_files.read_ids(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
