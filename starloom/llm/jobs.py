@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii
+from starloom.llm import exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii, substring_dedup
 from starloom.session import scratch_path
 
 
@@ -61,6 +61,20 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.deduplicate(documents(spark, source_dir).select("doc_id", "text"), index)
 
 
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur again."""
+    left = substring_dedup.remove_repeated_strings(documents(spark, source_dir).select("doc_id", "text"))
+    n_kept = F.octet_length("kept").cast("bigint")
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
+    return left.select(
+        "doc_id",
+        (n_kept + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a 5:2:1 mix of the sources takes from each document."""
     return mixture.allocate(documents(spark, source_dir))

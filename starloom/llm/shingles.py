@@ -8,7 +8,7 @@ without words has none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +44,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def running_hash(data: np.ndarray, values: np.ndarray = mix64(_BYTES + np.uint64(1))) -> Callable:
+    """A function from starts and lengths to hashes of those pieces of ``data``.
+
+    A piece's hash is a polynomial in its bytes: the difference of two running
+    sums, moved to where the piece starts.
+    """
+    size = max(STEP_BYTES, 1 << len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(_ODD, size)[: len(data)], out=sums[1:])
+
+    def piece(start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix64((sums[start + length] - sums[start]) * _powers(_INVERSE, size)[start])
+
+    return piece
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of adjacent texts, and each text's first word in them.
 
@@ -59,12 +75,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    # A word's hash is a polynomial in its bytes: the difference of two running
-    # sums, moved to where the word starts.
-    size = max(STEP_BYTES, 1 << len(data).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _powers(_ODD, size)[: len(data)], out=sums[1:])
-    hashes = (sums[end] - sums[begin]) * _powers(_INVERSE, size)[begin]
+    hashes = running_hash(data, _VALUE)(begin, end - begin)
     return mix64(hashes + (end - begin).astype(np.uint64)), np.searchsorted(begin, bounds)
 
 
