@@ -5,8 +5,9 @@ three quarters of their union. Equal sets meet first, and the earliest line
 stands for them. The others are joined by prefix filtering: with the words of
 each line ordered from rare to common, two matching lines share one of their
 first quarter. Lines with such a word in common are candidates where their
-sizes, the word's positions and a 64-bit sketch of their words leave a match
-possible; a match counts once the full sets have been compared.
+sizes, the word's positions and a 64-bit sketch leave a match possible. (Each
+word flips one bit of the sketch, so two sketches differ in no more bits than
+the sets do in words.) A match counts once the full sets have been compared.
 
 Lines are ordered by doc_id, then by position. Lines of fewer than five
 different words match nothing and always stay.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starloom.llm.lookup import keep_listed
+from starloom.llm.lookup import keep_listed, without_listed
 from starloom.llm.shingles import mix64, word_runs
 from starloom.session import ensure_checkpoint_dir, scratch_path
 
@@ -101,7 +102,7 @@ def _prefixes(rarity, percent: int):
                     continue
                 sizes = np.diff(begins)
                 keys = [np.add.reduceat(mix64(words + np.uint64(salt)), begins[:-1]).view(np.int64) for salt in (1, 2)]
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (words & np.uint64(63)), begins[:-1]).view(np.int64)
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), begins[:-1]).view(np.int64)
                 rank = np.arange(len(words)) - np.repeat(begins[:-1], sizes)
                 kept = prefix_words(sizes, percent)
                 early = words[rank < np.repeat(kept, sizes)]
@@ -228,8 +229,11 @@ def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     open_lines = nearest.select("at").join(matched, "at", "left_anti").checkpoint(eager=True)
     asked = keep_listed(lines, open_lines)
     words = asked.select(F.explode("words").alias("word")).distinct().checkpoint(eager=True)
-    rows = keep_listed(_by_word(lines), words).join(open_lines.withColumn("asked", F.lit(True)), "at", "left")
-    every = _candidates(rows.withColumn("asked", F.coalesce("asked", F.lit(False))), percent, all_matches=True)
+    rows = keep_listed(_by_word(lines), words)
+    rows = keep_listed(rows, open_lines).withColumn("asked", F.lit(True)).unionByName(
+        without_listed(rows, open_lines).withColumn("asked", F.lit(False))
+    )
+    every = _candidates(rows, percent, all_matches=True)
     late = _confirmed(every.distinct().checkpoint(eager=True), texts, rarity, percent).select("at")
     return lines.select("at").join(matched.unionByName(late).distinct(), "at", "left_anti")
 
