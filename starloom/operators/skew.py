@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A shuffle join sends every row of a key to one task. When one delivery QR
-code or one distributor shop carries a tenth (or a third) of all rows, that
-task dominates the stage. ``skew_join`` finds such keys with a partial
-aggregation, joins their rows against a broadcast copy of the (few) matching
-rows on the other side, and shuffle-joins the rest.
+A shuffle join sends every row of a key to one task. When one delivery QR code
+or one distributor shop carries a tenth (or a third) of all rows, that task
+dominates the stage. ``skew_join`` always deals a key's rows to a fixed number
+of shares and repeats the other, small side once per share.
 """
 
 from __future__ import annotations
@@ -12,65 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot once it holds more rows than one task should sort or hash.
-DEFAULT_HOT_ROWS = 2_000_000
-# At most this many hot keys are split off; they are the largest ones.
-DEFAULT_MAX_HOT_KEYS = 200
-# Upper bound on the rows of the other side broadcast for the hot keys.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def hot_keys(
-    df: DataFrame, key: str, min_rows: int = DEFAULT_HOT_ROWS, max_keys: int = DEFAULT_MAX_HOT_KEYS
-) -> list:
-    """Non-NULL values of ``key`` carried by at least ``min_rows`` rows, largest first.
-
-    Counting is a partial (map-side) aggregation; at most ``max_keys`` values
-    reach the driver.
-    """
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") >= min_rows)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return [r[key] for r in rows]
+# Tasks among which the rows of one key are spread. The other side of the join
+# is shuffled as many times over, so it should be a dimension, not a fact.
+SHARES = 16
 
 
 def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "inner",
-    hot: list | None = None,
-    min_rows: int = DEFAULT_HOT_ROWS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", shares: int = SHARES
 ) -> DataFrame:
-    """``left.join(right, left[left_key] == right[right_key], how)``, split on hot keys.
+    """``left.join(right, left[left_key] == right[right_key], how)``, spread over ``shares``.
 
     ``how`` is one of inner, left, left_semi, left_anti (joins driven by the
-    left side, which is the large, skewed one). Rows of hot keys join a
-    broadcast copy of the right side's rows for those keys, after checking that
-    copy holds at most ``broadcast_rows`` rows; beyond that the plain join is
-    used and adaptive execution splits the skewed partitions. The result has
-    the same rows as the plain join.
+    left side, which is the large, skewed one). Rows with a NULL key are spread
+    like any other. The result has the same rows and columns as the plain join.
     """
-    cond_cols = (F.col(left_key), F.col(right_key))
-    if hot is None:
-        hot = hot_keys(left, left_key, min_rows)
-    if not hot:
-        return left.join(right, cond_cols[0] == cond_cols[1], how)
-    hot_lit = [F.lit(v) for v in hot]
-    right_hot = right.filter(F.col(right_key).isin(*hot_lit))
-    if right_hot.count() > broadcast_rows:
-        return left.join(right, cond_cols[0] == cond_cols[1], how)
-    left_hot = left.filter(F.col(left_key).isin(*hot_lit))
-    left_cold = left.filter(F.col(left_key).isNull() | ~F.col(left_key).isin(*hot_lit))
-    right_cold = right.filter(F.col(right_key).isNull() | ~F.col(right_key).isin(*hot_lit))
-    hot_part = left_hot.join(F.broadcast(right_hot), cond_cols[0] == cond_cols[1], how)
-    cold_part = left_cold.join(right_cold, cond_cols[0] == cond_cols[1], how)
-    return hot_part.unionByName(cold_part)
+    dealt = left.withColumn("__share", F.pmod(F.xxhash64(*left.columns), F.lit(shares)).cast("int"))
+    repeated = right.withColumn("__of_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    on = (F.col(left_key) == F.col(right_key)) & (F.col("__share") == F.col("__of_share"))
+    return dealt.join(repeated, on, how).drop("__share", "__of_share")

@@ -26,9 +26,9 @@ from starloom.functions import (
 from starloom.operators.delta import new_rows
 from starloom.plans.common import checks_table, count_if, money_sum, paid_payments, unique_payments
 from starloom.plans.warehouse import delivery_men, loaded_centres
-from starloom.session import scratch_path
+from starloom.session import ensure_checkpoint_dir, scratch_path
 from starloom.sources.schemas import SOURCE_ID_COLUMN, SOURCE_SCHEMAS, SOURCE_TABLES
-from starloom.sources.tables import ntz_literal, read_found_schema, read_sources
+from starloom.sources.tables import found_schemas, ntz_literal, read_sources
 
 Sources = Mapping[str, DataFrame]
 
@@ -363,17 +363,16 @@ class SchemaMismatch(RuntimeError):
 
 
 def schema_check_rows(spark: SparkSession, source_dir: str) -> list[tuple]:
-    """Declared against found column types of every source table (footers only)."""
+    """Declared against found column types, over every file of every source table (footers only)."""
     rows = []
     for table in SOURCE_TABLES:
         declared = {f.name: f.dataType.simpleString() for f in SOURCE_SCHEMAS[table].fields}
-        found = {f.name: f.dataType.simpleString() for f in read_found_schema(spark, source_dir, table).fields}
-        for name, dtype in declared.items():
-            got = found.get(name)
-            rows.append((table, name, dtype, got, got == dtype))
-        for name, got in found.items():
-            if name not in declared:
-                rows.append((table, name, None, got, False))
+        files = [{f.name: f.dataType.simpleString() for f in s.fields} for s in found_schemas(spark, source_dir, table)]
+        for name in dict.fromkeys([*declared, *(n for f in files for n in f)]):
+            dtype, types = declared.get(name), [f.get(name) for f in files]
+            # Files that disagree with the declaration are what the row shows.
+            got = next((t for t in types if t != dtype), dtype)
+            rows.append((table, name, dtype, got, name in declared and got == dtype))
     return rows
 
 
@@ -395,12 +394,15 @@ def source_key_profile(s: Sources) -> DataFrame:
     for table in SOURCE_TABLES:
         df = s[table]
         key = SOURCE_ID_COLUMN[table]
-        ids = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            count_if(F.col(key).isNull()).alias("null_ids"),
-            F.countDistinct(key).alias("distinct_ids"),
-            # Whole rows as one struct: grouping compares NULL fields as equal.
-            F.countDistinct(F.struct(*[F.col(c) for c in df.columns])).alias("__distinct_rows"),
+        # Whole rows are grouped once, with how often each occurs; ids are then
+        # counted on that result.
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_id = per_row.groupBy(key).agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__distinct"))
+        ids = per_id.agg(
+            F.coalesce(F.sum("__rows"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__rows"))), F.lit(0)).alias("null_ids"),
+            F.count(key).alias("distinct_ids"),
+            F.coalesce(F.sum("__distinct"), F.lit(0)).alias("__distinct_rows"),
         )
         parts.append(
             ids.select(
@@ -429,7 +431,8 @@ def transaction_extract_dedup(spark: SparkSession, source_dir: str) -> DataFrame
     Fails, writing nothing, if two rows with one id differ.
     """
     tr = read_sources(spark, source_dir, ["shop_order_transactions"])["shop_order_transactions"]
-    rows = tr.distinct()
+    ensure_checkpoint_dir(spark)
+    rows = tr.distinct().checkpoint(eager=True)  # checked and written from one pass
     clash = rows.groupBy("id").count().filter(F.col("count") > 1).limit(5).collect()
     if clash:
         raise ConflictingCopies(f"transaction ids with differing copies: {[r['id'] for r in clash]}")

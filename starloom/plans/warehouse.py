@@ -28,7 +28,7 @@ from starloom.functions import (
 from starloom.operators.delta import new_rows
 from starloom.operators.incremental import LoadResult, incremental_load
 from starloom.operators.keys import ConflictingKeys, lookup_keys, repair_keys
-from starloom.operators.skew import hot_keys, skew_join
+from starloom.operators.skew import skew_join
 from starloom.sources.warehouse import Warehouse
 
 Sources = Mapping[str, DataFrame]
@@ -299,25 +299,23 @@ def repair_distributor_shop_keys(sources: Sources, wh: Warehouse) -> tuple[LoadR
 
 # --- order fact ------------------------------------------------------------
 
-def fact_shop_order_delta(sources: Sources, wh: Warehouse, hot: list | None = None) -> DataFrame:
+def fact_shop_order_delta(sources: Sources, wh: Warehouse) -> DataFrame:
     """New orders with three optional dimension keys.
 
     The anti-join runs first so lookups touch only the delta. Orders are
-    skewed on distributor_shop_id, so that lookup splits off hot shops.
+    skewed on distributor_shop_id and many have no shop_id, so those lookups
+    spread each key.
     """
-    if hot is None:
-        # Hot shops are found on one source column, before the anti-join, so
-        # finding them costs a narrow scan rather than a second delta.
-        hot = hot_keys(sources["shop_orders"].select("distributor_shop_id"), "distributor_shop_id")
     orders = new_rows(sources["shop_orders"], wh.read("fact_shop_order"), "id", "shop_order_id")
     ds_keys = wh.read("dim_distributor_shop").select(
         F.col("distributor_shop_id").alias("__ds_id"), "distributor_shop_key"
     )
-    orders = skew_join(orders, ds_keys, "distributor_shop_id", "__ds_id", "left", hot=hot).drop("__ds_id")
+    orders = skew_join(orders, ds_keys, "distributor_shop_id", "__ds_id", "left").drop("__ds_id")
     orders = lookup_keys(
         orders, wh.read("dim_dist_center"), ("dist_center_id", "dist_center_id"), ["dist_center_key"]
     )
-    orders = lookup_keys(orders, wh.read("dim_shop"), ("shop_id", "shop_id"), ["shop_key"])
+    shop_keys = wh.read("dim_shop").select(F.col("shop_id").alias("__shop_id"), "shop_key")
+    orders = skew_join(orders, shop_keys, "shop_id", "__shop_id", "left")
     return orders.select(
         F.col("id").alias("shop_order_id"),
         "distributor_shop_key",
@@ -345,26 +343,21 @@ def load_fact_shop_order(sources: Sources, wh: Warehouse) -> LoadResult:
 
 # --- payment fact ----------------------------------------------------------
 
-def fact_shop_transaction_rows(
-    transactions: DataFrame, wh: Warehouse, hot: list | None = None
-) -> DataFrame:
+def fact_shop_transaction_rows(transactions: DataFrame, wh: Warehouse) -> DataFrame:
     """Paid transactions not yet in the fact whose order and delivery man are loaded.
 
     Both lookups are required: a payment whose parent is missing waits for a
     later run. The delivery man is found by QR code, which is not unique, so
     a payment can pair with several men. Output rows are distinct (NULLs
-    equal): copies of a landed row collapse before the joins, holders of one
+    equal): copies of a landed row (rows with one id) collapse after the
+    anti-join and before the lookups, so stored history is never shuffled by
+    more than its id; holders of one
     code collapse to one row per name, and stored order ids are unique, so
     differently named holders give one row each and nothing else repeats.
-    One code carries a large share of payments, so that join splits off hot
-    codes.
+    One code carries a large share of payments, so that join spreads each code.
     """
     paid = transactions.filter(is_paid("order_status"))
-    if hot is None:
-        hot = hot_keys(paid.select(text_key("delivery_qr_code").alias("__qr")), "__qr")
-    # Copies of a landed row collapse map-side before any join on the id, so
-    # a row repeated many times never becomes a skewed join key.
-    tr = new_rows(paid.distinct(), wh.read("fact_shop_transaction"), "id", "shop_transaction_id")
+    tr = new_rows(paid, wh.read("fact_shop_transaction"), "id", "shop_transaction_id").dropDuplicates(["id"])
     orders = wh.read("fact_shop_order").select(F.col("shop_order_id").alias("__so_id"), "shop_order_key")
     tr = tr.join(orders, tr["shop_order_id"] == F.col("__so_id"), "inner")
     tr = tr.withColumn("__qr", text_key("delivery_qr_code"))
@@ -375,7 +368,7 @@ def fact_shop_transaction_rows(
         .select(text_key("qr_code").alias("__man_qr"), full_name("first_name", "last_name").alias("deliveryman_name"))
         .distinct()
     )
-    paired = skew_join(tr, men, "__qr", "__man_qr", "inner", hot=hot)
+    paired = skew_join(tr, men, "__qr", "__man_qr", "inner")
     return paired.select(
         F.col("id").alias("shop_transaction_id"),
         "transaction_id",

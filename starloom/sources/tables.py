@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -25,9 +26,10 @@ def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(base, name))
 
 
-def read_found_schema(spark: SparkSession, base: str, name: str):
-    """The schema stored in the table's files (footer only, no data read)."""
-    return spark.read.parquet(source_path(base, name)).schema
+def found_schemas(spark: SparkSession, base: str, name: str) -> list[StructType]:
+    """The different schemas stored in the table's files (footers only, one read per file)."""
+    files = spark.read.parquet(source_path(base, name)).inputFiles()
+    return list({s.json(): s for s in (spark.read.parquet(f).schema for f in files)}.values())
 
 
 def read_sources(

@@ -1,8 +1,8 @@
 """Warehouse tables stored as Parquet folders under one root.
 
-The warehouse is insert-only: loads append new rows; the one rewrite (a key
-repair) goes through a staged copy so a failed publish never leaves the table
-half-written without a complete copy next to it.
+The warehouse is insert-only: loads append new rows. The one rewrite (a key
+repair) writes a new version of the table beside the old one and then records
+it as current; until that last, small write readers see the old version.
 """
 
 from __future__ import annotations
@@ -12,11 +12,18 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.sources.schemas import WAREHOUSE_SCHEMAS
 
 
+# Which folder holds each rewritten table, one row per rewrite.
+VERSIONS = "table_versions"
+VERSIONS_SCHEMA = StructType(
+    [StructField("table_name", StringType()), StructField("version", LongType()), StructField("folder", StringType())]
+)
+
+
 class ColumnMismatch(ValueError):
     """Raised when rows to append do not carry exactly the table's columns."""
 
@@ -64,9 +71,25 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_SCHEMAS if schemas is None else schemas)
+        self._rewritten: dict[str, tuple[int, str]] | None = None
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the table's current version."""
+        if table not in self.schemas:
+            return f"{self.root}/{table}"
+        return self._versions().get(table, (0, f"{self.root}/{table}"))[1]
+
+    def _versions(self) -> dict[str, tuple[int, str]]:
+        """Latest recorded version and its folder, per rewritten table.
+
+        Read once per instance: a rewrite by another session is seen by
+        warehouses opened after it.
+        """
+        if self._rewritten is None:
+            log = self._read(f"{self.root}/{VERSIONS}", VERSIONS_SCHEMA)
+            rows = log.collect() if log is not None else []  # one row per rewrite ever made
+            self._rewritten = {r["table_name"]: (r["version"], f"{self.root}/{r['folder']}") for r in sorted(rows)}
+        return self._rewritten
 
     def _open(self, table: str) -> DataFrame | None:
         """The table's rows, or None when its folder does not exist yet.
@@ -75,8 +98,11 @@ class Warehouse:
         is raised, so an unreadable target never makes every source row look
         new.
         """
+        return self._read(self.path(table), self.schemas[table])
+
+    def _read(self, path: str, schema: StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(self.schemas[table]).parquet(self.path(table))
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -98,18 +124,19 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame) -> str:
         """Rewrite a table from rows that may have been computed from it.
 
-        Spark cannot overwrite a folder it is reading, so the new rows are first
-        written to a staging folder beside the table, then published from there.
-        The staged copy is kept: if the publish fails it still holds the full
-        table. Returns the staging path.
+        The rows are written once, to a folder of their own, which then becomes
+        the table. If either write fails, the table stays as it was and the
+        call can be repeated. Earlier versions are left in place for readers
+        that still use them. Returns the new folder.
         """
         check_columns(df, self.schemas[table], table)
-        staged = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(staged)
-        (
-            self.spark.read.schema(self.schemas[table])
-            .parquet(staged)
-            .write.mode("overwrite")
-            .parquet(self.path(table))
-        )
-        return staged
+        version = self._versions().get(table, (0, ""))[0] + 1
+        folder = f"{table}-v{version}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self._record(table, version, folder)
+        self._rewritten = None
+        return self.path(table)
+
+    def _record(self, table: str, version: int, folder: str) -> None:
+        row = self.spark.createDataFrame([(table, version, folder)], VERSIONS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")

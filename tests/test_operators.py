@@ -17,7 +17,7 @@ from starloom.operators.keys import (
     repair_keys,
     stale_keys,
 )
-from starloom.operators.skew import hot_keys, skew_join
+from starloom.operators.skew import skew_join
 from starloom.operators.windows import previous_value, running_total, top_n_per_group
 
 
@@ -74,9 +74,8 @@ def test_skew_join_matches_plain_join(spark, how):
     left_rows = [(rng.choice(["hot"] * 8 + ["a", "b", "c", None]), i) for i in range(400)]
     left = spark.createDataFrame(left_rows, "k string, i int")
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)], "rk string, j int")
-    assert hot_keys(left, "k", min_rows=100) == ["hot"]
     plain = left.join(right, left["k"] == right["rk"], how)
-    split = skew_join(left, right, "k", "rk", how, min_rows=100)
+    split = skew_join(left, right, "k", "rk", how)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
 
 

@@ -241,6 +241,7 @@ def test_stored_rows_change_only_through_the_key_repair(spark, tmp_root, sf001):
 
 
 def test_refresh_job_refuses_mismatched_sources(spark, tmp_root, sf001):
+    import os
     import shutil
 
     import pyarrow as pa
@@ -250,10 +251,82 @@ def test_refresh_job_refuses_mismatched_sources(spark, tmp_root, sf001):
     from starloom.plans.warehouse_jobs import refresh_empty_warehouse
 
     folder = f"{tmp_root}/sources"
-    shutil.copytree(sf001, folder)
+    os.makedirs(folder)
+    for name in os.listdir(sf001):
+        if os.path.isfile(f"{sf001}/{name}"):
+            shutil.copyfile(f"{sf001}/{name}", f"{folder}/{name}")
     table = pq.read_table(f"{folder}/principals.parquet")
     # made-up damage for the test: the id column arrives as text
     pq.write_table(table.set_column(0, "id", pa.array([str(x) for x in table.column(0).to_pylist()])),
                    f"{folder}/principals.parquet")
     with pytest.raises(SchemaMismatch):
         refresh_empty_warehouse(spark, folder)
+
+
+def test_schema_check_looks_at_every_file(spark, tmp_root, sf001):
+    import os
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from starloom.plans.quality import source_schema_check
+
+    folder = f"{tmp_root}/sources"
+    os.makedirs(f"{folder}/principals.parquet")
+    for name in os.listdir(sf001):
+        if os.path.isfile(f"{sf001}/{name}") and name != "principals.parquet":
+            shutil.copyfile(f"{sf001}/{name}", f"{folder}/{name}")
+    table = pq.read_table(f"{sf001}/principals.parquet")
+    pq.write_table(table, f"{folder}/principals.parquet/part-0.parquet")
+    assert source_schema_check(spark, folder).filter("not ok").count() == 0
+    # made-up damage for the test: in a second file the id column is text
+    pq.write_table(table.set_column(0, "id", pa.array([str(x) for x in table.column(0).to_pylist()])),
+                   f"{folder}/principals.parquet/part-1.parquet")
+    bad = source_schema_check(spark, folder).filter("not ok").collect()
+    assert [(r.table_name, r.column_name, r.found_type) for r in bad] == [("principals", "id", "string")]
+
+
+def test_failed_publish_of_a_rewrite_keeps_the_table(warehouse, monkeypatch):
+    from starloom.sources.schemas import WAREHOUSE_SCHEMAS
+
+    schema = WAREHOUSE_SCHEMAS["dim_shop"]
+
+    def rows(key):
+        values = {"shop_key": key, "shop_id": 5}
+        return warehouse.spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
+
+    def stored():
+        return [r.shop_key for r in Warehouse(warehouse.spark, warehouse.root).read("dim_shop").collect()]
+
+    warehouse.append("dim_shop", rows(1))
+    record = Warehouse._record
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(Warehouse, "_record", fail)
+    with pytest.raises(OSError):
+        warehouse.replace("dim_shop", rows(2))
+    assert stored() == [1]
+    monkeypatch.setattr(Warehouse, "_record", record)
+    warehouse.replace("dim_shop", rows(2))
+    assert stored() == [2]
+    warehouse.append("dim_shop", rows(3))
+    assert sorted(stored()) == [2, 3]
+
+
+def test_conflicting_shop_keys_stop_the_repair(spark, warehouse):
+    from starloom.operators.keys import ConflictingKeys
+    from starloom.plans.warehouse import repair_distributor_shop_keys
+    from starloom.sources.schemas import WAREHOUSE_SCHEMAS
+
+    def load(table, *rows):
+        schema = WAREHOUSE_SCHEMAS[table]
+        warehouse.append(table, spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema))
+
+    load("dim_shop", {"shop_key": 1, "shop_id": 7}, {"shop_key": 2, "shop_id": 7})
+    load("dim_distributor_shop", {"distributor_shop_key": 1, "distributor_shop_id": 3, "shop_key": None})
+    with pytest.raises(ConflictingKeys):
+        repair_distributor_shop_keys(make_sources(spark, distributor_shops=[{"id": 3, "shop_id": 7}]), warehouse)
+    assert [r.shop_key for r in warehouse.read("dim_distributor_shop").collect()] == [None]
