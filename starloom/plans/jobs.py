@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import payments, quality, sales, shops
 from starloom.plans.quality import source_schema_check, transaction_extract_dedup
+from starloom.sources.schemas import SOURCE_TABLES
 from starloom.sources.tables import read_sources
 
 __all__ = ["source_schema_check", "transaction_extract_dedup"]
@@ -176,3 +177,11 @@ def rso_induction_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shop_owner_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return shops.shop_owner_groups(read_sources(spark, source_dir))
+
+
+def delivery_man_cash_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.delivery_man_cash_gap(read_sources(spark, source_dir))
+
+
+def payments_by_code_holder(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.payments_by_code_holder(read_sources(spark, source_dir, [*SOURCE_TABLES, "users_history"]))

@@ -108,6 +108,14 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Replaced versions of a table's rows, with when each stopped being in force.
+HISTORY_SCHEMAS: dict[str, StructType] = {
+    f"{name}_history": StructType(
+        [StructField("version_id", LongType()), *SOURCE_SCHEMAS[name].fields, StructField("replaced_date", TS)]
+    )
+    for name in ("distributors", "dist_centers", "users", "shops", "distributor_shops")
+}
+
 # Identifying column of each source table.
 SOURCE_ID_COLUMN: dict[str, str] = {name: "id" for name in SOURCE_TABLES}
 SOURCE_ID_COLUMN["user_roles"] = "user_id"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from starloom.sources.schemas import HISTORY_SCHEMAS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 def source_path(base: str, name: str) -> str:
@@ -22,8 +22,8 @@ def source_path(base: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(base, name))
+    """Read one source table, or the history of one, with its declared schema."""
+    return spark.read.schema((SOURCE_SCHEMAS | HISTORY_SCHEMAS)[name]).parquet(source_path(base, name))
 
 
 def found_schemas(spark: SparkSession, base: str, name: str) -> list[StructType]:
