@@ -16,13 +16,13 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 8192
-BATCH_BLOCKS = 512
+BLOCK_IDS = 4096
+BATCH_BLOCKS = 1024
 
-_SLOTS = 2048  # predictions kept per block and order
+_SLOTS = 1024  # predictions kept per block and order
 _TOP = 256  # groups of ids whose frequency is followed
 _TOTAL_BITS = 12  # their frequencies add up to a power of two
-_REFRESH = 256  # ids between updates of these frequencies
+_REFRESH = 128  # ids between updates of these frequencies
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 # Three counts, one per outcome, are kept in one number, 20 bits each.
