@@ -330,3 +330,44 @@ def test_conflicting_shop_keys_stop_the_repair(spark, warehouse):
     with pytest.raises(ConflictingKeys):
         repair_distributor_shop_keys(make_sources(spark, distributor_shops=[{"id": 3, "shop_id": 7}]), warehouse)
     assert [r.shop_key for r in warehouse.read("dim_distributor_shop").collect()] == [None]
+
+
+def test_catch_up_over_three_cutoffs_adds_up_to_one_full_load(spark, sf001, tmp_root):
+    from starloom.plans.refresh import run_snapshots
+    from starloom.sources.tables import read_sources
+
+    sources = read_sources(spark, sf001)
+    wh = Warehouse(spark, f"{tmp_root}/steps")
+    runs = run_snapshots(sources, wh, [dt.date(2023, 1, 1), dt.date(2024, 7, 1), None])
+    whole = Warehouse(spark, f"{tmp_root}/whole")
+    want = {a.table_name: a.rows_written for a in refresh(sources, whole) if a.rows_written and a.step != 6}
+    got = {}
+    for _, audit in runs:
+        for a in audit:
+            if a.step != 6:  # the repair changes keys and adds no rows
+                got[a.table_name] = got.get(a.table_name, 0) + a.rows_written
+    assert {t: n for t, n in got.items() if n} == want
+    assert all(runs[i][1][-1].rows_written > 0 for i in range(3))
+
+    # the same warehouse: keys resolve, and the stored audit lists every step of every run
+    from starloom.plans.refresh import AUDIT_TABLE
+    from starloom.plans.warehouse_jobs import key_integrity
+
+    checks = key_integrity(wh).collect()
+    assert all(r.unresolved_keys == 0 and 0 <= r.null_keys < r.rows for r in checks)
+    stored = spark.read.parquet(wh.path(AUDIT_TABLE)).collect()
+    assert sorted((r.step, r.table_name, r.rows_written) for r in stored) == sorted(
+        (a.step, a.table_name, a.rows_written) for _, audit in runs for a in audit
+    )
+
+
+def test_republishing_one_month_leaves_the_others_alone(spark, tmp_root):
+    from starloom.sources.export import publish_partitioned
+
+    rows = spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "id int, month string")
+    publish_partitioned(rows, f"{tmp_root}/months", "month", "id")
+    january = set(glob.glob(f"{tmp_root}/months/month=2024-01/*.parquet"))
+    publish_partitioned(rows.filter("id = 2").withColumn("id", F.lit(7)), f"{tmp_root}/months", "month", "id")
+    assert set(glob.glob(f"{tmp_root}/months/month=2024-01/*.parquet")) == january
+    stored = spark.read.schema("id int, month string").parquet(f"{tmp_root}/months")
+    assert sorted(map(tuple, stored.collect())) == [(1, "2024-01"), (7, "2024-02")]
