@@ -29,8 +29,8 @@ from starloom.session import ensure_checkpoint_dir, scratch_path
 
 # Open anchors are told to the tasks by a table of this many hash values. Values
 # shared with other anchors cost comparisons and change no result.
+# Low bits are used: as least values, anchors are alike in their high ones.
 ANCHOR_BUCKETS = 1 << 20
-_BUCKET_SHIFT = 64 - 20
 
 
 def _least_inside(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -78,7 +78,7 @@ def _describe(length: int, opened=None):
                 start, count, anchor, content, again, windows = found
                 pick = np.arange(len(start))
                 if opened:
-                    pick = np.flatnonzero(opened.value[(anchor >> np.uint64(_BUCKET_SHIFT)).astype(np.int64)])
+                    pick = np.flatnonzero(opened.value[(anchor & np.uint64(ANCHOR_BUCKETS - 1)).astype(np.int64)])
                 columns = [np.full(len(pick), row), start[pick], count[pick], anchor[pick].view(np.int64), content[pick].view(np.int64), again[pick]]
                 arrays = [pa.array(c) for c in columns]
                 if opened:
@@ -112,7 +112,7 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
 
     # Anchors in several surroundings, or repeated within one.
     open_anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).filter("n > 1 or again")
-    buckets = open_anchors.select(F.shiftrightunsigned("anchor", _BUCKET_SHIFT).alias("b")).distinct().toArrow()
+    buckets = open_anchors.select(F.col("anchor").bitwiseAND(ANCHOR_BUCKETS - 1).alias("b")).distinct().toArrow()
     opened = np.zeros(ANCHOR_BUCKETS, bool)
     opened[buckets.column("b").to_numpy()] = True
     path = scratch_path(spark, "windows")
