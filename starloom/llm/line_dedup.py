@@ -36,6 +36,9 @@ _RARITY_SHIFT = np.uint64(64 - 18)
 # Lines with one word in common that one task looks through. A word with more
 # lines has them compared block by block.
 BLOCK_LINES = 500_000
+# Sketches of unlike lines differ in about half of their 64 bits. A candidate
+# that differs in no more than these is taken for a match until the sets are seen.
+SURE_BITS = 16
 
 _AT = "struct<doc_id:bigint,line:int>"
 
@@ -139,9 +142,10 @@ _BY_WORD = ["word", "i", "j", "at"]
 
 
 def _look_back(percent: int, all_matches: bool):
-    """For lines sorted within each word: the nearest earlier candidate, or all of them.
+    """For lines sorted within each word: earlier candidates, nearest first.
 
-    With ``all_matches`` only rows with a true ``asked`` look for candidates.
+    A line stops looking at its first ``sure`` candidate. With ``all_matches``
+    it looks on to the end, and only rows with a true ``asked`` look at all.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,23 +161,26 @@ def _look_back(percent: int, all_matches: bool):
             looking = np.arange(old, len(word))
             if all_matches:
                 looking = looking[rows.column("asked").to_numpy()[old:]]
-            later, earlier, back = [], [], 1
+            later, earlier, sure, back = [], [], [], 1
             while len(looking := looking[looking - back >= start[looking]]):
                 other = looking - back
                 total = n[looking] + n[other]
                 shared = -(-percent * total // (100 + percent))
                 possible = 100 * np.minimum(n[looking], n[other]) >= percent * np.maximum(n[looking], n[other])
                 possible &= np.minimum(n[looking] - k[looking], n[other] - k[other]) >= shared
-                possible &= np.bitwise_count((bits[looking] ^ bits[other]).view(np.uint64)) <= total - 2 * shared
+                differ = np.bitwise_count((bits[looking] ^ bits[other]).view(np.uint64))
+                possible &= differ <= total - 2 * shared
                 possible &= (block[looking] != block[other]) | (i[looking] == j[looking])
                 later.append(looking[possible])
                 earlier.append(other[possible])
+                sure.append(differ[possible] <= SURE_BITS)
                 if not all_matches:
-                    looking = looking[~possible]
+                    looking = looking[~possible | (differ > SURE_BITS)]
                 back += 1
             if later:
                 at = rows.column("at")
-                found = pa.table({"at": at.take(np.concatenate(later)), "match": at.take(np.concatenate(earlier))})
+                found = pa.table({"at": at.take(np.concatenate(later)), "match": at.take(np.concatenate(earlier)),
+                                  "sure": np.concatenate(sure)})
                 yield from found.combine_chunks().to_batches()
             held = rows.slice(start[-1]) if len(word) else held
 
@@ -184,7 +191,10 @@ def _candidates(rows: DataFrame, percent: int, all_matches: bool) -> DataFrame:
     return (
         rows.repartition("word", "i", "j")
         .sortWithinPartitions(*_BY_WORD)
-        .mapInArrow(_look_back(percent, all_matches), f"at {_AT}, match {_AT}")
+        .mapInArrow(_look_back(percent, all_matches), f"at {_AT}, match {_AT}, sure boolean")
+        .groupBy("at", "match")
+        .agg(F.max("sure").alias("sure"))
+        .checkpoint(eager=True)
     )
 
 
@@ -221,12 +231,10 @@ def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     firsts.select("first.*").write.parquet(path)
     lines = spark.read.parquet(path)
 
-    # Most lines with a candidate match the nearest one.
-    nearest = _candidates(_by_word(lines), percent, all_matches=False)
-    nearest = nearest.groupBy("at").agg(F.max("match").alias("match")).checkpoint(eager=True)
-    matched = _confirmed(nearest, texts, rarity, percent).select("at").checkpoint(eager=True)
-    # The rest are compared with every candidate they have.
-    open_lines = nearest.select("at").join(matched, "at", "left_anti").checkpoint(eager=True)
+    pairs = _candidates(_by_word(lines), percent, all_matches=False)
+    matched = _confirmed(pairs, texts, rarity, percent).select("at").distinct().checkpoint(eager=True)
+    # A line that stopped at a sure candidate, but matches none, looks at the rest.
+    open_lines = pairs.filter("sure").select("at").distinct().join(matched, "at", "left_anti").checkpoint(eager=True)
     asked = keep_listed(lines, open_lines)
     words = asked.select(F.explode("words").alias("word")).distinct().checkpoint(eager=True)
     rows = keep_listed(_by_word(lines), words)
@@ -234,7 +242,7 @@ def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
         without_listed(rows, open_lines).withColumn("asked", F.lit(False))
     )
     every = _candidates(rows, percent, all_matches=True)
-    late = _confirmed(every.distinct().checkpoint(eager=True), texts, rarity, percent).select("at")
+    late = _confirmed(every, texts, rarity, percent).select("at")
     return lines.select("at").join(matched.unionByName(late).distinct(), "at", "left_anti")
 
 
