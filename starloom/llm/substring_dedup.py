@@ -103,7 +103,9 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     path = scratch_path(spark, "stretches")
     docs.mapInArrow(*_describe(length)).write.parquet(path)
     found = spark.read.parquet(path)
-    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
+    contents = found.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start")).alias("at")
+    )
     contents = contents.checkpoint(eager=True)
     copied = contents.filter("n > 1").select("content").distinct().checkpoint(eager=True)
     whole = keep_listed(found.select("row", "start", "count", "content"), copied).select(
@@ -112,11 +114,15 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
 
     # Anchors in several surroundings, or repeated within one.
     open_anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).filter("n > 1 or again")
+    open_anchors = open_anchors.select("anchor").checkpoint(eager=True)
+    # One stretch stands for all its copies.
+    wanted = keep_listed(contents, open_anchors).select("at").checkpoint(eager=True)
     buckets = open_anchors.select(F.col("anchor").bitwiseAND(ANCHOR_BUCKETS - 1).alias("b")).distinct().toArrow()
     opened = np.zeros(ANCHOR_BUCKETS, bool)
     opened[buckets.column("b").to_numpy()] = True
     path = scratch_path(spark, "windows")
-    docs.mapInArrow(*_describe(length, spark.sparkContext.broadcast(opened))).write.parquet(path)
+    described = docs.mapInArrow(*_describe(length, spark.sparkContext.broadcast(opened)))
+    keep_listed(described.withColumn("at", F.struct("row", "start")), wanted).drop("at").write.parquet(path)
     compared = spark.read.parquet(path)
     repeated = (
         compared.select(F.explode("windows").alias("window")).groupBy("window").count().filter("count > 1").select("window")
