@@ -9,8 +9,8 @@ sizes, the word's positions and a 64-bit sketch leave a match possible. (Each
 word flips one bit of the sketch, so two sketches differ in no more bits than
 the sets do in words.) A match counts once the full sets have been compared.
 
-Lines are ordered by doc_id, then by position. Lines of fewer than five
-different words match nothing and always stay.
+Lines are ordered by doc_id, then by position. Lines without words match
+nothing and always stay.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from starloom.llm.lookup import keep_listed, without_listed
 from starloom.llm.shingles import mix64, word_runs
 from starloom.session import ensure_checkpoint_dir, scratch_path
 
-MIN_WORDS = 5
 # Words are counted by this many hash values. Words that share a value count as
 # equally common, which moves them in a line's order but changes no result.
 RARITY_BUCKETS = 1 << 18
@@ -63,7 +62,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def _line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sets of the lines with enough words, some lines at a time.
+    """Sets of the lines with words, some lines at a time.
 
     Yields for each line its text's index, its number in the text and where
     its words begin (with one more entry for the end), and all words: distinct
@@ -79,10 +78,10 @@ def _line_sets(texts: pa.Array, rarity: np.ndarray) -> Iterator[tuple[np.ndarray
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
         sizes = np.bincount(line[new], minlength=len(starts) - 1)
-        enough = sizes >= MIN_WORDS
+        filled = sizes > 0
         here = slice(first, first + len(sizes))
-        begins = np.concatenate([[0], np.cumsum(sizes[enough])])
-        yield text[here][enough], number[here][enough], begins, words[new & enough[line]]
+        begins = np.concatenate([[0], np.cumsum(sizes[filled])])
+        yield text[here][filled], number[here][filled], begins, words[new]
         first += len(sizes)
 
 
@@ -217,7 +216,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rarity, percent: int) -> Data
 
 
 def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Places (``at``: doc_id, line) of the lines of enough words that match no earlier one."""
+    """Places (``at``: doc_id, line) of the lines with words that match no earlier one."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").filter("doc_id is not null")

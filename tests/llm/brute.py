@@ -40,16 +40,15 @@ def components(sets):
 
 
 def without_repeated_lines(docs):
-    """doc_id -> text without lines of five or more words that an earlier line matches."""
+    """doc_id -> text without lines that an earlier line matches."""
     earlier, out = [], {}
     for doc_id, text in sorted(docs):
         kept = []
         for line in (text or "").split("\n"):
             s = frozenset(words(line))
-            if len(s) < 5 or not any(alike(s, e) for e in earlier):
+            if not any(alike(s, e) for e in earlier):
                 kept.append(line)
-            if len(s) >= 5:
-                earlier.append(s)
+            earlier.append(s)
         out[doc_id] = None if text is None else "\n".join(kept)
     return out
 

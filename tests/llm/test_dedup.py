@@ -76,6 +76,13 @@ def test_repeated_lines_match_brute_force(odd_docs, odd_texts):
         assert rows[i].n_lines == (0 if text is None else text.count("\n") + 1)
 
 
+def test_short_lines_that_repeat_go_and_blank_ones_stay(spark):
+    texts = ["All rights reserved.\n\nYes\na b c d", "all rights reserved.\n\nNo\na b c", "- -\n \nyes\n-\na b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\nNo", 2), 2: ("- -\n \na b", 2)}
+
+
 def test_repeated_lines_of_nothing(no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
 
