@@ -10,6 +10,7 @@ above a calibrated threshold are added where no strict one lies.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -149,7 +150,8 @@ def _is_spelled(body: str) -> bool:
 def _rewritten(span: Span, body: str) -> list[str]:
     """A strict phone number or email address as people also write it."""
     if span.kind == "phone":
-        return [body[1:], "00" + body[1:], body[1:].replace("-", " ")]
+        national = re.sub(r"^\+[0-9]{1,3}(?:[\x20.-]|(?=\())\s*", "", body)
+        return [body[1:], "00" + body[1:], body[1:].replace("-", " "), *([national] if national != body else [])]
     if span.kind == "email":
         local, domain = body.rsplit("@", 1)
         return [f"{local} [at] {domain}", f"{local} (at) {domain.replace('.', ' (dot) ')}", f"{local} @ {domain}"]
@@ -157,8 +159,8 @@ def _rewritten(span: Span, body: str) -> list[str]:
 
 
 def _lookalikes(span: Span, body: str) -> list[str]:
-    """Dates, measures, versions, wrong card numbers and prices with the digits of ``body``."""
-    d = (_digits(body) * 20)[:20]
+    """Dates, measures, versions, book and wrong card numbers and prices, with digits that ``body`` decides."""
+    d = f"{zlib.crc32(body.encode()):010}{zlib.crc32(body[::-1].encode()):010}"
     wrong = d[:15] + next(c for c in "0123456789" if not passes_luhn(d[:15] + c))
     return [
         f"20{d[:2]}-{d[2:4]}-{d[4:6]} {d[6:8]}:{d[8:10]}",
@@ -166,6 +168,8 @@ def _lookalikes(span: Span, body: str) -> list[str]:
         f"{d[0]}.{d[1:3]}.{d[3:5]}-{d[5:9]}",
         f"{d[:2]}/{d[2:4]}/20{d[4:6]} - {d[6:8]}/{d[8:10]}/20{d[10:12]}",
         wrong,
+        f"978-{d[0]}-{d[1:3]}-{d[3:9]}-{d[9]}",
+        f"{d[0]} {d[1:4]} {d[4:7]} {d[7:10]}",
         f"{d[:2]} @ {d[2]}.{d[3:5]}",
     ]
 
@@ -177,24 +181,29 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labelled candidates: strict spans of the texts, rewritten where they stand.
 
-    A loose way of writing the same data is personal data, a lookalike is not;
-    neither are candidates that no strict span explains.
+    A loose way of writing the same data is personal data; a lookalike is not,
+    nor is a candidate of another kind or extent in the same place.
+    Other candidates of the texts may be either, so nothing is learned from them.
     """
     for batch in batches:
-        examples: list[tuple[float, list[float]]] = []
+        examples: list[tuple[float, list[float], bool]] = []
         for text in batch.column(0).to_pylist():
-            strict = strict_spans(text or "")
-            for span in strict:
+            held_out = zlib.crc32((text or "").encode()) % 5 == 0
+            for span in strict_spans(text or ""):
                 body = text[span.start : span.end]
                 for label, others in ((1.0, [body, *_rewritten(span, body)]), (0.0, _lookalikes(span, body))):
                     for other in others if span.kind != "ip" or not label else ():
                         near = text[max(0, span.start - _CONTEXT_CHARS) : span.start] + other + " "
                         place = Span(span.kind, len(near) - len(other) - 1, len(near) - 1)
-                        examples += [(label, _features(near, s)) for s in loose_spans(near) if _overlaps(s, [place])]
-            examples += [(0.0, _features(text, s)) for s in loose_spans(text or "") if not _overlaps(s, strict)]
-        labels, features = zip(*examples) if examples else ((), ())
+                        examples += [
+                            (label * (s == place), _features(near, s), held_out)
+                            for s in loose_spans(near)
+                            if _overlaps(s, [place])
+                        ]
+        labels, features, held = zip(*examples) if examples else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))], ["label", "features"]
+            [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64())), pa.array(held, pa.bool_())],
+            ["label", "features", "held_out"],
         )
 
 
@@ -208,7 +217,7 @@ class SpanScorer(NamedTuple):
 def train_scorer(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.995, seed: int = 0) -> SpanScorer | None:
     """Fit the trees on about ``sample_rows`` texts and calibrate the threshold.
 
-    A fifth of the examples is held out. Going down from the highest score, the
+    The examples of a fifth of the texts are held out. Going down from the highest score, the
     threshold is the last one, at least 0.5, down to which ``precision`` of the
     held-out candidates are personal data.
     None when the sample lacks examples of either kind or no threshold is
@@ -219,9 +228,8 @@ def train_scorer(docs: DataFrame, sample_rows: int = 20_000, precision: float =
     share = min(scale, int(scale * sample_rows / max(1, docs.count())))
     sampled = docs.select("text").filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(scale)) < share)
     examples = (
-        sampled.mapInArrow(_examples, "label double, features array<double>")
-        .select("label", array_to_vector("features").alias("features"))
-        .withColumn("held_out", F.pmod(F.xxhash64("features"), F.lit(5)) == 0)
+        sampled.mapInArrow(_examples, "label double, features array<double>, held_out boolean")
+        .select("label", array_to_vector("features").alias("features"), "held_out")
         .checkpoint(eager=True)
     )
     if examples.filter("not held_out").select("label").distinct().count() < 2:

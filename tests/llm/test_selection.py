@@ -45,6 +45,20 @@ def test_scored_spans_are_added_beside_strict_ones(spark, scorer):
     assert found == {0: [("email", False)], 1: [], 2: [], 3: [], 4: [("phone", True)], 5: []}
 
 
+def test_national_numbers_in_the_training_texts_are_found(spark):
+    rng = random.Random(6)
+
+    def number():
+        return f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+
+    rows = [(i, f"ring +1 {number()} or {number()}, write to a@b.example") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = pii.find_spans(docs, pii.train_scorer(docs)).collect()
+    assert {tuple((s.kind, s.strict) for s in r.spans) for r in found} == {
+        (("phone", True), ("phone", False), ("email", True))
+    }
+
+
 def test_without_examples_only_strict_spans_are_found(spark, no_docs):
     docs = spark.createDataFrame([(1, "a@b.co"), (1, "a@b.co")], "doc_id bigint, text string")
     assert pii.train_scorer(no_docs) is None
