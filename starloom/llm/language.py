@@ -27,6 +27,9 @@ TRIGRAM_BUCKETS = 1 << 15
 WORDING_WEIGHT = 0.2
 # Rows that the wider group counts for when a narrower one is smoothed with it.
 SMOOTHING_ROWS = 10.0
+# How often a text is expected to be in none of the languages. Such a text is
+# taken to hold all trigrams equally often.
+UNKNOWN_SHARE = 0.01
 STEP_BYTES = 2_000_000
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -37,7 +40,7 @@ _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 class TextModel(NamedTuple):
     languages: list[str]
-    # log-probability of each trigram bucket per language, and of unseen noise
+    # log-probability of each trigram bucket per language
     trigrams: np.ndarray
 
 
@@ -92,7 +95,7 @@ def train_text_model(docs: DataFrame, sample_rows: int = 20_000, seed: int = 0)
 
 
 def _wording(docs: DataFrame, model: TextModel) -> DataFrame:
-    """``docs`` without its text, with ``wording``: log-likelihoods per language, NULL without letters."""
+    """``docs`` without its text, with ``wording``: log-likelihoods per language and of none, NULL without letters."""
     rest = [c for c in docs.columns if c != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model.trigrams)
 
@@ -102,7 +105,8 @@ def _wording(docs: DataFrame, model: TextModel) -> DataFrame:
             scores = []
             for buckets in _text_buckets(batch.column("text")):
                 buckets = buckets[buckets > 0]
-                scores.append(logs[buckets].sum(axis=0) * WORDING_WEIGHT if len(buckets) else None)
+                none = np.log(UNKNOWN_SHARE) - len(buckets) * np.log(TRIGRAM_BUCKETS) * WORDING_WEIGHT
+                scores.append([*(logs[buckets].sum(axis=0) * WORDING_WEIGHT), none] if len(buckets) else None)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array(scores, pa.list_(pa.float64()))], [*rest, "wording"]
             )
@@ -134,8 +138,9 @@ def identify(docs: DataFrame, model: TextModel, least: float = 0.5) -> DataFrame
     ``text``, ``declared`` (markup language), ``suffix`` (last label of the
     address), ``host`` and ``domain`` are evidence; the last four may be NULL,
     which says nothing. Other columns are returned with ``language``,
-    ``probability`` and ``kept``. A text without letters has no language, and
-    one whose best language is less probable than ``least`` is not kept either.
+    ``probability`` and ``kept``. A text without letters, or one that is less
+    like any language than like random letters, has no language. One whose best
+    language is less probable than ``least`` is not kept either.
     An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -177,10 +182,11 @@ def identify(docs: DataFrame, model: TextModel, least: float = 0.5) -> DataFrame
         said = [F.log(F.col(f"{k}_share")[i] / everywhere[i]) for k in ("declared", "suffix")]
         return F.col("wording")[i] + F.log(F.col("host_share")[i]) + said[0] + said[1]
 
-    posterior = _shares(F.array(*[fused(i) for i in range(n)]))
-    named = found.withColumn("posterior", posterior).withColumn("probability", F.array_max("posterior"))
+    posterior = _shares(F.array(*[fused(i) for i in range(n)], F.col("wording")[n]))
+    named = found.withColumn("posterior", posterior).withColumn("probability", F.array_max(F.slice("posterior", 1, n)))
     languages = F.array(*[F.lit(x) for x in model.languages])
     best = F.element_at(languages, F.array_position("posterior", F.col("probability")).cast("int"))
+    best = F.when(F.col("probability") > F.col("posterior")[n], best)
     unnamed = rows.filter("wording is null").select(
         *ids, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("kept")
     )

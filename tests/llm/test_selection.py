@@ -74,6 +74,21 @@ def test_language_by_wording_alone_on_held_out_documents(spark, data_root):
     assert found.filter("language = lang and kept").count() > 0.98 * found.count() > 0
 
 
+def test_texts_in_no_trained_language_are_not_kept(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    rng = random.Random(8)
+    letters = ["abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψω", "的一是不了人我在有他这中大来上国"]
+    # made-up words of random letters
+    texts = [" ".join("".join(rng.choices(x, k=rng.randint(2, 9))) for _ in range(100)) for x in letters * 20]
+    nothing = [F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host", "domain")]
+    rows = docs.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(-1 - i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    )
+    found = language.identify(rows.select("*", *nothing), language.train_text_model(docs))
+    assert found.filter("doc_id < 0 and not kept and language is null").count() == len(texts)
+    assert found.filter("doc_id >= 0 and kept").count() > 0.98 * docs.count()
+
+
 def test_markup_and_host_decide_where_the_text_says_little(spark):
     texts = [("de", "der die das und nicht ein"), ("en", "the of and to in that")] * 30
     model = language.train_text_model(spark.createDataFrame(texts, "lang string, text string"))
