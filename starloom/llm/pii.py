@@ -13,7 +13,7 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,7 +40,10 @@ _SPELLED_EMAIL = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[({<]? ?(?:@|at|AT) ?[\])}>]? ?"
     r"[A-Za-z0-9-]{1,63}+(?: ?[\[({<]? ?(?:\.|dot|DOT) ?[\])}>]? ?[A-Za-z0-9-]{1,63}+){1,4}"
 )
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[(+]{0,2}[0-9](?:[\x20().\-/]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])")
+_GROUP = re.compile(r"[0-9]+")
+_GAP = re.compile(r"[\x20().\-/]{0,2}")
+_GROUP_BEFORE = re.compile(r"([0-9]+)[\x20().\-/]{1,2}$")
+_GROUP_AFTER = re.compile(r"[\x20().\-/]{1,2}([0-9]+)")
 
 # What the words before a span say about it.
 _HINTS = {
@@ -126,20 +129,41 @@ def _features(text: str, span: Span) -> list[float]:
         float(sum(c.isalpha() for c in body)) / len(body),
         float(bool(re.search(r"[\[({<]", body)) and span.kind == "email"),
         float(before[-1:].isspace() or not before),
+        float(len(groups[0]) if groups else 0),
+        *(float(len(m[1]) if m else 0) for m in (_GROUP_BEFORE.search(before), _GROUP_AFTER.match(text, span.end, span.end + 24))),
         *(float(bool(hint.search(before))) for hint in _HINTS.values()),
     ]
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and number of digits of all stretches of neighbouring digit groups with 9 to 19 digits."""
+    open_starts: list[tuple[int, int]] = []  # where a number may have begun, and its digits so far
+    last = 0
+    for m in _GROUP.finditer(text):
+        start, end = m.span()
+        if not _GAP.fullmatch(text, last, start):
+            open_starts = []
+        size = end - start
+        open_starts = [(s, n + size) for s, n in open_starts if n + size <= 19]
+        begin = start
+        while begin > max(last, start - 2) and text[begin - 1] in "(+":
+            begin -= 1
+        if size <= 19 and not text[begin - 1 : begin].isalpha():
+            open_starts.append((begin, size))
+        if not text[end : end + 1].isalpha():
+            yield from ((s, end, n) for s, n in open_starts if n >= 9)
+        last = end
+
+
 def loose_spans(text: str) -> Iterator[Span]:
     """Overlapping candidates of every kind, in no particular order."""
     if "@" in text or " at" in text or "(at" in text or "[at" in text or " AT" in text:
         yield from (Span("email", *m.span()) for m in _SPELLED_EMAIL.finditer(text) if _is_spelled(m.group()))
-    for m in _NUMBER.finditer(text):
-        n = len(_digits(m.group()))
+    for start, end, n in _numbers(text):
         if 9 <= n <= 15:
-            yield Span("phone", *m.span())
-        if 12 <= n <= 19:
-            yield Span("card", *m.span())
+            yield Span("phone", start, end)
+        if 12 <= n <= 19 and passes_luhn(_digits(text[start:end])):
+            yield Span("card", start, end)
 
 
 def _is_spelled(body: str) -> bool:
@@ -174,6 +198,13 @@ def _lookalikes(span: Span, body: str) -> list[str]:
     ]
 
 
+def _neighbours(body: str) -> list[tuple[str, str]]:
+    """What may stand right before and after: nothing, a check code, or beside a number the same again."""
+    same = body.lstrip("+")
+    beside = [(f"{same} ", ""), ("", same)] if body[-1:].isdigit() else []
+    return [("", ""), ("", f"{zlib.crc32(body.encode()) % 1000:03}"), *beside]
+
+
 def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(o.start < span.end and span.start < o.end for o in others)
 
@@ -192,9 +223,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for span in strict_spans(text or ""):
                 body = text[span.start : span.end]
                 for label, others in ((1.0, [body, *_rewritten(span, body)]), (0.0, _lookalikes(span, body))):
-                    for other in others if span.kind != "ip" or not label else ():
-                        near = text[max(0, span.start - _CONTEXT_CHARS) : span.start] + other + " "
-                        place = Span(span.kind, len(near) - len(other) - 1, len(near) - 1)
+                    for other, (lead, after) in product(others if span.kind != "ip" or not label else (), _neighbours(body)):
+                        before = text[max(0, span.start - _CONTEXT_CHARS) : span.start] + lead
+                        near = f"{before}{other} {after}"
+                        place = Span(span.kind, len(before), len(before) + len(other))
                         examples += [
                             (label * (s == place), _features(near, s), held_out)
                             for s in loose_spans(near)
@@ -234,7 +266,7 @@ def train_scorer(docs: DataFrame, sample_rows: int = 20_000, precision: float =
     )
     if examples.filter("not held_out").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(examples.filter("not held_out"))
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=seed).fit(examples.filter("not held_out"))
     scores = (
         model.transform(examples.filter("held_out"))
         .groupBy(F.round(vector_to_array("probability")[1], 3).alias("score"))
