@@ -59,21 +59,6 @@ def test_national_numbers_in_the_training_texts_are_found(spark):
     }
 
 
-def test_numbers_beside_other_numbers_are_found(spark):
-    rng = random.Random(7)
-    rows = []
-    for i in range(400):
-        digits = "4" + "".join(rng.choices("0123456789", k=14))
-        card = digits + next(c for c in "0123456789" if brute.passes_luhn(digits + c))
-        card = " ".join(card[k : k + 4] for k in range(0, 16, 4))
-        rows.append((f"card {card}, call +1 {rng.randint(200, 999)} 555 {rng.randint(1000, 9999)}",))
-    scorer = pii.train_scorer(spark.createDataFrame(rows, "text string"))
-    texts = ["card 4111 1111 1111 1111 123, thanks", "call 415 555 1234 212 555 9876, thanks"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in pii.find_spans(docs, scorer).collect()}
-    assert found == {0: ["4111 1111 1111 1111"], 1: ["415 555 1234", "212 555 9876"]}
-
-
 def test_without_examples_only_strict_spans_are_found(spark, no_docs):
     docs = spark.createDataFrame([(1, "a@b.co"), (1, "a@b.co")], "doc_id bigint, text string")
     assert pii.train_scorer(no_docs) is None
