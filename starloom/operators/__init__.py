@@ -14,7 +14,7 @@ from starloom.operators.keys import (
 )
 from starloom.operators.components import connected_groups
 from starloom.operators.skew import skew_join
-from starloom.operators.windows import previous_value, running_total, top_n_per_group
+from starloom.operators.windows import previous_value, running_min, running_total, top_n_per_group
 
 __all__ = [
     "ConflictingKeys",
@@ -29,6 +29,7 @@ __all__ = [
     "partition_counts",
     "previous_value",
     "repair_keys",
+    "running_min",
     "running_total",
     "skew_join",
     "stale_keys",

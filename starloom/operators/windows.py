@@ -125,6 +125,30 @@ def previous_value(
     )
 
 
+def running_min(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the smallest ``value`` so far within ``group``, the row's own included.
+
+    Same slicing as :func:`running_total`. NULL values are passed over. Rows
+    equal in ``order`` may come in any order among themselves.
+    """
+    g = [F.col(c) for c in group]
+    staged = _sliced(df, group, order, partitions)
+    per_slice = staged.groupBy(*group, "__slice").agg(F.min(value).alias("__smin"))
+    before = Window.partitionBy(*g).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(*group, "__slice", F.min("__smin").over(before).alias("__min_before"))
+    inside = Window.partitionBy(*g, F.col("__slice")).orderBy(*[F.col(c) for c in order])
+    within = staged.withColumn("__min_in", F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = _join_offsets(within, offsets, group)
+    return joined.withColumn(name, F.least("__min_before", "__min_in")).drop("__slice", "__min_before", "__min_in")
+
+
 def top_n_per_group(
     df: DataFrame,
     group: Sequence[str],

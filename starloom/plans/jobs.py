@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import payments, quality, sales, shops
+from starloom.plans import links, payments, quality, receivables, sales, shops
 from starloom.plans.quality import source_schema_check, transaction_extract_dedup
 from starloom.sources.schemas import SOURCE_TABLES
 from starloom.sources.tables import read_sources
@@ -185,3 +185,11 @@ def delivery_man_cash_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payments_by_code_holder(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.payments_by_code_holder(read_sources(spark, source_dir, [*SOURCE_TABLES, "users_history"]))
+
+
+def suggest_shop_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return links.suggest_shop_links(read_sources(spark, source_dir, ["shops", "distributor_shops"]))
+
+
+def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return receivables.receivables_aging(read_sources(spark, source_dir, ["shop_orders", "shop_order_transactions"]))

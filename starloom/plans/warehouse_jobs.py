@@ -24,13 +24,14 @@ from pyspark.sql.types import (
 )
 
 from starloom.functions import month_text
+from starloom.plans import updates, versions
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import AUDIT_TABLE, STEPS, audit_frame, month_starts, refresh, run_snapshots
 from starloom.plans.quality import require_source_schemas
 from starloom.session import scratch_path
 from starloom.sources.export import publish_partitioned, read_partitioned
 from starloom.sources.schemas import LOAD_AUDIT_SCHEMA
-from starloom.sources.tables import read_sources, snapshot
+from starloom.sources.tables import read_as_of, read_sources, snapshot
 from starloom.sources.warehouse import Warehouse
 
 # Snapshot date of the earlier extract in the two-run scenarios.
@@ -383,3 +384,41 @@ def load_audit_history(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark)
     run_snapshots(read_sources(spark, source_dir), wh, [EARLIER_CUTOFF, None])
     return spark.read.schema(LOAD_AUDIT_SCHEMA).parquet(wh.path(AUDIT_TABLE))
+
+
+DIMENSION_STEPS = (1, 2, 3, 4, 5)
+
+
+def _aged_dimensions(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Warehouse]:
+    """Dimensions loaded from the tables as they stood at the earlier cutoff and
+    then incrementally from the current ones, beside a single load of the latter."""
+    sources = read_sources(spark, source_dir)
+    aged = fresh_warehouse(spark)
+    _run(snapshot(read_as_of(spark, source_dir, EARLIER_CUTOFF), EARLIER_CUTOFF, DIMENSION_SOURCES), aged, DIMENSION_STEPS)
+    _run(sources, aged, DIMENSION_STEPS)
+    fresh = fresh_warehouse(spark)
+    _run(sources, fresh, DIMENSION_STEPS)
+    return aged, fresh
+
+
+def dimension_drift_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text values of every dimension that changed in the source after the row was stored."""
+    return updates.dimension_drift(*_aged_dimensions(spark, source_dir))
+
+
+def refresh_stored_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite outdated values in all stored dimension rows; how many changed per dimension."""
+    done = updates.refresh_stored_dimensions(*_aged_dimensions(spark, source_dir))
+    return spark.createDataFrame(
+        [(u.dimension, u.stored_rows, u.updated_rows, u.absent_rows) for u in done],
+        "dimension string, stored_rows bigint, updated_rows bigint, absent_rows bigint",
+    )
+
+
+def dist_center_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every centre with its period and the orders credited to it."""
+    histories = [f"{t}_history" for t in ("dist_centers", "distributors")]
+    sources = read_sources(spark, source_dir, ["dist_centers", "distributors", "principals", "shop_orders", *histories])
+    wh = Warehouse(spark, scratch_path(spark, "centre-versions"), versions.VERSION_SCHEMAS)
+    versions.load_centre_versions(sources, wh)
+    return versions.sales_by_centre_version(wh)

@@ -76,3 +76,25 @@ def snapshot(
         col = SNAPSHOT_DATE_COLUMN.get(name)
         out[name] = df.filter(F.col(col) < bound) if (col and name in dated) else df
     return out
+
+
+def as_of(current: DataFrame, history: DataFrame, instant: dt.date | dt.datetime) -> DataFrame:
+    """A source table as its rows stood at ``instant``.
+
+    An id has its replaced version with the earliest ``replaced_date`` after the
+    instant (the smallest ``version_id`` among equal ones), else its current
+    row. Ids deleted since then are there; ids without either are not.
+    """
+    later = history.filter(F.col("replaced_date") > ntz_literal(instant))
+    first = F.min_by(F.struct(*current.columns), F.struct("replaced_date", "version_id"))
+    then = later.groupBy("id").agg(first.alias("row")).select("row.*")
+    return current.join(then.select("id"), "id", "left_anti").select(*current.columns).unionByName(then)
+
+
+def read_as_of(spark: SparkSession, base: str, instant: dt.date | dt.datetime) -> dict[str, DataFrame]:
+    """All source tables at ``instant``; those without a history are taken as they are now."""
+    sources = read_sources(spark, base)
+    for name in SOURCE_TABLES:
+        if f"{name}_history" in HISTORY_SCHEMAS:
+            sources[name] = as_of(sources[name], read_source(spark, base, f"{name}_history"), instant)
+    return sources

@@ -1,29 +1,51 @@
 """Warehouse tables stored as Parquet folders under one root.
 
-The warehouse is insert-only: loads append new rows. The one rewrite (a key
-repair) writes a new version of the table beside the old one and then records
-it as current; until that last, small write readers see the old version.
+Loads append new rows. Rewrites (key repairs, updates of stored rows) write new
+files beside the old ones and then record which of them count; until that last,
+small write readers see the table as it was.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from starloom.sources.schemas import WAREHOUSE_SCHEMAS
 
 
-# Which folder holds each rewritten table, one row per rewrite.
+# Which folders hold each rewritten table, one row per rewrite. ``replaced`` is
+# NULL where the folder holds the whole table; otherwise the folder is read
+# beside the earlier ones, without the files named there.
 VERSIONS = "table_versions"
 VERSIONS_SCHEMA = StructType(
-    [StructField("table_name", StringType()), StructField("version", LongType()), StructField("folder", StringType())]
+    [
+        StructField("table_name", StringType()),
+        StructField("version", LongType()),
+        StructField("folder", StringType()),
+        StructField("replaced", ArrayType(StringType())),
+    ]
 )
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a table's current rows lie: all files of ``folders`` but those named in ``replaced``."""
+
+    version: int
+    folders: tuple[str, ...]
+    replaced: tuple[str, ...] = ()
+
+    def rewritten(self, version: int, folder: str, replaced: list[str] | None) -> TableFiles:
+        if replaced is None:
+            return TableFiles(version, (folder,))
+        return TableFiles(version, (*self.folders, folder), (*self.replaced, *replaced))
+
+
 class ColumnMismatch(ValueError):
     """Raised when rows to append do not carry exactly the table's columns."""
 
@@ -71,25 +93,30 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_SCHEMAS if schemas is None else schemas)
-        self._rewritten: dict[str, tuple[int, str]] | None = None
+        self._rewritten: dict[str, TableFiles] | None = None
 
     def path(self, table: str) -> str:
-        """The folder of the table's current version."""
-        if table not in self.schemas:
-            return f"{self.root}/{table}"
-        return self._versions().get(table, (0, f"{self.root}/{table}"))[1]
+        """The folder that takes the table's new rows."""
+        return self._files(table).folders[0]
 
-    def _versions(self) -> dict[str, tuple[int, str]]:
-        """Latest recorded version and its folder, per rewritten table.
+    def _files(self, table: str) -> TableFiles:
+        """The table's current files.
 
-        Read once per instance: a rewrite by another session is seen by
-        warehouses opened after it.
+        The log is read once per instance: a rewrite by another session is seen
+        by warehouses opened after it.
         """
+        first = TableFiles(0, (f"{self.root}/{table}",))
+        if table not in self.schemas:
+            return first
         if self._rewritten is None:
-            log = self._read(f"{self.root}/{VERSIONS}", VERSIONS_SCHEMA)
+            log = self._read((f"{self.root}/{VERSIONS}",), VERSIONS_SCHEMA)
             rows = log.collect() if log is not None else []  # one row per rewrite ever made
-            self._rewritten = {r["table_name"]: (r["version"], f"{self.root}/{r['folder']}") for r in sorted(rows)}
-        return self._rewritten
+            self._rewritten = {}
+            for r in sorted(rows, key=lambda r: r["version"]):
+                name = r["table_name"]
+                before = self._rewritten.get(name, TableFiles(0, (f"{self.root}/{name}",)))
+                self._rewritten[name] = before.rewritten(r["version"], f"{self.root}/{r['folder']}", r["replaced"])
+        return self._rewritten.get(table, first)
 
     def _open(self, table: str) -> DataFrame | None:
         """The table's rows, or None when its folder does not exist yet.
@@ -98,11 +125,16 @@ class Warehouse:
         is raised, so an unreadable target never makes every source row look
         new.
         """
-        return self._read(self.path(table), self.schemas[table])
-
-    def _read(self, path: str, schema: StructType) -> DataFrame | None:
+        files = self._files(table)
+        df = self._read(files.folders, self.schemas[table])
+        if df is None or not files.replaced:
+            return df
+        # Spark drops these files when it lists the folders, before reading any.
+        return df.filter(~F.col("_metadata.file_name").isin(*files.replaced))
+
+    def _read(self, paths: tuple[str, ...], schema: StructType) -> DataFrame | None:
         try:
-            return self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(*paths)
         except AnalysisException as exc:
             if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -130,13 +162,34 @@ class Warehouse:
         that still use them. Returns the new folder.
         """
         check_columns(df, self.schemas[table], table)
-        version = self._versions().get(table, (0, ""))[0] + 1
+        self._rewrite(table, df, None)
+        return self.path(table)
+
+    def update(self, table: str, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in place of the stored ones with the same ``key``.
+
+        ``rows`` are whole rows, already materialised, with one row per key that
+        the table holds. Only files that hold such a row are written anew, in a
+        folder of their own that then counts instead of them. If either write
+        fails, the table stays as it was. No rows, no write.
+        """
+        check_columns(rows, self.schemas[table], table)
+        stored = self.read(table)
+        keys = rows.select(F.col(key).alias("__key"))
+        file = F.col("_metadata.file_name")
+        hit = stored.select(key, file.alias("file")).join(keys, F.col(key) == F.col("__key"), "left_semi")
+        names = sorted(r["file"] for r in hit.select("file").distinct().collect())  # at most one per stored file
+        if names:
+            others = stored.filter(file.isin(*names)).join(keys, F.col(key) == F.col("__key"), "left_anti")
+            self._rewrite(table, others.unionByName(rows).coalesce(len(names)), names)
+
+    def _rewrite(self, table: str, df: DataFrame, replaced: list[str] | None) -> None:
+        version = self._files(table).version + 1
         folder = f"{table}-v{version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        self._record(table, version, folder)
+        self._record(table, version, folder, replaced)
         self._rewritten = None
-        return self.path(table)
 
-    def _record(self, table: str, version: int, folder: str) -> None:
-        row = self.spark.createDataFrame([(table, version, folder)], VERSIONS_SCHEMA)
+    def _record(self, table: str, version: int, folder: str, replaced: list[str] | None) -> None:
+        row = self.spark.createDataFrame([(table, version, folder, replaced)], VERSIONS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")

@@ -12,7 +12,8 @@ import starloom.plans
 SQL_DIR = Path(starloom.plans.__file__).parent
 SOURCE_TABLES = (
     "principals", "distributors", "dist_centers", "users", "user_roles", "shops",
-    "distributor_shops", "shop_orders", "shop_order_transactions", "users_history",
+    "distributor_shops", "shop_orders", "shop_order_transactions",
+    *(f"{t}_history" for t in ("distributors", "dist_centers", "users", "shops", "distributor_shops")),
 )
 
 

@@ -20,6 +20,8 @@ LOADS = {
     "warehouse_two_run_refresh": warehouse_jobs.two_run_refresh,
     "frozen_dimension_drift": warehouse_jobs.frozen_shop_drift,
     "incremental_key_gaps": warehouse_jobs.incremental_key_gaps,
+    "dimension_drift_all": warehouse_jobs.dimension_drift_all,
+    "load_dist_center_versions": warehouse_jobs.dist_center_versions,
 }
 
 SQL = duckdb_sql()
