@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii, substring_dedup
+from starloom.llm import alignment, exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii, substring_dedup
 from starloom.session import scratch_path
 
 
@@ -131,3 +131,14 @@ def stored_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return id_files.read_ids(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens in a byte-level vocabulary and in SentencePiece pieces belong together.
+
+    The files byte_bpe_50k.json and piece_bpe_32k.model are taken from
+    ``tokenizer_dir``, by default $TOKENIZER_DIR.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    model = (folder / "piece_bpe_32k.model").read_bytes()
+    return alignment.aligned_documents(documents(spark, source_dir), tokenizer_json(str(folder / "byte_bpe_50k.json")), model)
