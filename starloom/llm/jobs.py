@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import alignment, exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii, substring_dedup
+from starloom.llm import alignment, exact_dedup, id_files, language, line_dedup, mixture, near_dedup, packing, pii, quality, substring_dedup
 from starloom.session import scratch_path
 
 
@@ -142,3 +142,11 @@ def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     model = (folder / "piece_bpe_32k.model").read_bytes()
     return alignment.aligned_documents(documents(spark, source_dir), tokenizer_json(str(folder / "byte_bpe_50k.json")), model)
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of each text and whether fixed limits and rules learned from the labels keep it."""
+    docs = documents(spark, source_dir).select("doc_id", "text")
+    rules = quality.train_rules(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(docs, rules).select("doc_id", *[f"counts.{c}" for c in counts], "base_failed", "kept")

@@ -60,11 +60,12 @@ def running_hash(data: np.ndarray, values: np.ndarray = mix64(_BYTES + np.uint64
     return piece
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = _VALUE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of adjacent texts, and each text's first word in them.
 
     ``data`` holds the UTF-8 bytes and text i spans bytes ``bounds[i]`` to
     ``bounds[i + 1]``. The second array has one more entry than there are texts.
+    ``values`` are random values of the 256 bytes; equal ones make bytes equal.
     """
     inside = ~_IS_SPACE[data]
     first = inside.copy()
@@ -75,7 +76,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = running_hash(data, _VALUE)(begin, end - begin)
+    hashes = running_hash(data, values)(begin, end - begin)
     return mix64(hashes + (end - begin).astype(np.uint64)), np.searchsorted(begin, bounds)
 
 
@@ -93,22 +94,51 @@ def text_shingles(words: np.ndarray) -> np.ndarray:
     return runs[keep]
 
 
-def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes of a string array, some texts at a time.
-
-    Yields the hashes and each text's first word in them, as
-    :func:`word_hashes` returns them. NULL is the empty text.
-    """
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a string array and where each text begins in them; NULL is the empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8), bounds
+
+
+def text_steps(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold at most STEP_BYTES, or one longer text."""
     i = 0
-    while i < len(texts):
+    while i < len(bounds) - 1:
         j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + STEP_BYTES, "right")) - 1)
-        yield word_hashes(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
+        yield i, j
         i = j
 
 
+def word_pieces(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A text in pieces of about STEP_BYTES that end between words."""
+    begin = 0
+    while begin < len(data):
+        end = begin + STEP_BYTES
+        while end < len(data) and not len(gaps := np.flatnonzero(_IS_SPACE[data[end : end + STEP_BYTES]])):
+            end += STEP_BYTES
+        end = end + int(gaps[0]) if end < len(data) else len(data)
+        yield data[begin:end]
+        begin = end
+
+
+def word_runs(texts: pa.Array, values: np.ndarray = _VALUE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of a string array, some texts at a time.
+
+    Yields the hashes and each text's first word in them, as
+    :func:`word_hashes` returns them. NULL is the empty text. A text longer than
+    a step is hashed piece by piece.
+    """
+    data, bounds = text_bytes(texts)
+    for i, j in text_steps(bounds):
+        here = data[bounds[i] : bounds[j]]
+        if len(here) <= STEP_BYTES:
+            yield word_hashes(here, bounds[i : j + 1] - bounds[i], values)
+        else:
+            words = [word_hashes(piece, np.array([0, len(piece)]), values)[0] for piece in word_pieces(here)]
+            yield np.concatenate(words), np.array([0, sum(map(len, words))])
+
+
 def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
     """The word hashes of each text of a string array."""
     for hashes, starts in word_runs(texts):
