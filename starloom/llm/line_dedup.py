@@ -5,7 +5,7 @@ three quarters of their union. Equal sets meet first, and the earliest line
 stands for them. The others are joined by prefix filtering: with the words of
 each line ordered from rare to common, two matching lines share one of their
 first quarter. Lines with such a word in common are candidates where their
-sizes, the word's positions and a 64-bit sketch leave a match possible. (Each
+sizes, the word's positions and a 128-bit sketch leave a match possible. (Each
 word flips one bit of the sketch, so two sketches differ in no more bits than
 the sets do in words.) A match counts once the full sets have been compared.
 
@@ -30,14 +30,14 @@ from starloom.session import ensure_checkpoint_dir, scratch_path
 
 # Words are counted by this many hash values. Words that share a value count as
 # equally common, which moves them in a line's order but changes no result.
-RARITY_BUCKETS = 1 << 18
-_RARITY_SHIFT = np.uint64(64 - 18)
+RARITY_BUCKETS = 1 << 22
+_RARITY_SHIFT = np.uint64(64 - 22)
 # Lines with one word in common that one task looks through. A word with more
 # lines has them compared block by block.
 BLOCK_LINES = 500_000
-# Sketches of unlike lines differ in about half of their 64 bits. A candidate
+# Sketches of unlike lines differ in about half of their 128 bits. A candidate
 # that differs in no more than these is taken for a match until the sets are seen.
-SURE_BITS = 16
+SURE_BITS = 24
 
 _AT = "struct<doc_id:bigint,line:int>"
 
@@ -46,15 +46,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_BUCKETS, np.int64)
     for batch in batches:
         for words, _ in word_runs(batch.column(0)):
-            counts += np.bincount((words >> _RARITY_SHIFT).astype(np.int64), minlength=RARITY_BUCKETS)
+            np.add.at(counts, (words >> _RARITY_SHIFT).astype(np.int64), 1)
     seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], ["bucket", "n"])
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
     """How often words of each hash value occur in all texts: a table of fixed size."""
     rows = (
-        docs.select("text").mapInArrow(_count_words, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+        docs.select("text").mapInArrow(_count_words, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
     ).toArrow()
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     rarity[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
@@ -104,40 +104,48 @@ def _prefixes(rarity, percent: int):
                     continue
                 sizes = np.diff(begins)
                 keys = [np.add.reduceat(mix64(words + np.uint64(salt)), begins[:-1]).view(np.int64) for salt in (1, 2)]
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), begins[:-1]).view(np.int64)
+                bit = np.uint64(1) << (words & np.uint64(63))
+                upper = (words >> np.uint64(6)) & np.uint64(1) == 1
+                bits = [np.bitwise_xor.reduceat(np.where(h, bit, np.uint64(0)), begins[:-1]) for h in (upper, ~upper)]
                 rank = np.arange(len(words)) - np.repeat(begins[:-1], sizes)
-                kept = prefix_words(sizes, percent)
-                early = words[rank < np.repeat(kept, sizes)]
-                blocks = 1 + rarity.value[(early >> _RARITY_SHIFT).astype(np.int64)] // BLOCK_LINES
-                offsets = pa.array(np.concatenate([[0], np.cumsum(kept)]), pa.int32())
+                # A word that occurs once in the corpus leads to no other line.
+                times = rarity.value[(words >> _RARITY_SHIFT).astype(np.int64)]
+                early = np.flatnonzero((rank < np.repeat(prefix_words(sizes, percent), sizes)) & (times > 1))
+                # A common word's lines are dealt to blocks, and every pair of blocks meets once.
+                blocks = 1 + times[early] // BLOCK_LINES
+                own = keys[0].view(np.uint64)[np.searchsorted(begins, early, "right") - 1].astype(np.int64) % blocks
+                turn = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                early, own = np.repeat(early, blocks), np.repeat(own, blocks)
+                pair = np.minimum(own, turn) << 16 | np.maximum(own, turn)
+                offsets = pa.array(np.searchsorted(early, begins), pa.int32())
+                known = (words[early].astype(np.uint32).view(np.int32), rank[early], pair, own)
                 yield pa.RecordBatch.from_arrays(
                     [
                         _at(batch.column(0), text, number),
                         *map(pa.array, keys),
                         pa.array(sizes, pa.int32()),
-                        pa.array(bits),
-                        pa.ListArray.from_arrays(offsets, pa.array((early & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32))),
-                        pa.ListArray.from_arrays(offsets, pa.array(blocks, pa.int32())),
+                        *(pa.array(b.view(np.int64)) for b in bits),
+                        *(pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in known),
                     ],
-                    ["at", "key", "key2", "n", "bits", "words", "blocks"],
+                    ["at", "key", "key2", *_LINE, *_WORD],
                 )
 
     return describe
 
 
-def _by_word(lines: DataFrame) -> DataFrame:
-    """One row per line and early word, with its position ``k``, dealt to blocks."""
-    rows = lines.select("at", "n", "bits", F.posexplode(F.arrays_zip("words", "blocks")).alias("k", "w")).select(
-        "at", "n", "bits", "k", F.col("w.words").alias("word"), F.col("w.blocks").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("at"), F.col("blocks")).cast("int")
-    return rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "word", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "at", "n", "k", "bits",
-        "block",
-    )
+# What is known of a line, and of each of its early words: the word, its position
+# in the line's order, the pair of blocks it looks through and the line's own block.
+_LINE = ("n", "bits", "more_bits")
+_WORD = ("word", "k", "pair", "own")
+_DESCRIBED = (
+    f"at {_AT}, key bigint, key2 bigint, n int, bits bigint, more_bits bigint, "
+    + ", ".join(f"{c} array<int>" for c in _WORD)
+)
 
 
-_BY_WORD = ["word", "i", "j", "at"]
+def _by_word(lines: DataFrame) -> DataFrame:
+    """One row per line, early word and pair of blocks."""
+    return lines.select("at", *_LINE, F.inline(F.arrays_zip(*_WORD)))
 
 
 def _look_back(percent: int, all_matches: bool):
@@ -154,8 +162,9 @@ def _look_back(percent: int, all_matches: bool):
             old = len(held) if held is not None else 0
             if old:
                 rows = pa.concat_tables([held, rows]).combine_chunks()
-            word, i, j, n, k, bits, block = (rows.column(c).to_numpy() for c in ("word", "i", "j", "n", "k", "bits", "block"))
-            change = np.concatenate([[True], (word[1:] != word[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])])
+            n, bits, more_bits, word, k, pair, own = (rows.column(c).to_numpy() for c in (*_LINE, *_WORD))
+            within = pair >> 16 == pair & 0xFFFF
+            change = np.concatenate([[True], (word[1:] != word[:-1]) | (pair[1:] != pair[:-1])])
             start = np.maximum.accumulate(np.where(change, np.arange(len(word)), 0))
             looking = np.arange(old, len(word))
             if all_matches:
@@ -167,9 +176,9 @@ def _look_back(percent: int, all_matches: bool):
                 shared = -(-percent * total // (100 + percent))
                 possible = 100 * np.minimum(n[looking], n[other]) >= percent * np.maximum(n[looking], n[other])
                 possible &= np.minimum(n[looking] - k[looking], n[other] - k[other]) >= shared
-                differ = np.bitwise_count((bits[looking] ^ bits[other]).view(np.uint64))
+                differ = sum(np.bitwise_count((b[looking] ^ b[other]).view(np.uint64)) for b in (bits, more_bits))
                 possible &= differ <= total - 2 * shared
-                possible &= (block[looking] != block[other]) | (i[looking] == j[looking])
+                possible &= (own[looking] != own[other]) | within[looking]
                 later.append(looking[possible])
                 earlier.append(other[possible])
                 sure.append(differ[possible] <= SURE_BITS)
@@ -188,8 +197,8 @@ def _look_back(percent: int, all_matches: bool):
 
 def _candidates(rows: DataFrame, percent: int, all_matches: bool) -> DataFrame:
     return (
-        rows.repartition("word", "i", "j")
-        .sortWithinPartitions(*_BY_WORD)
+        rows.repartition("word", "pair")
+        .sortWithinPartitions("word", "pair", "at")
         .mapInArrow(_look_back(percent, all_matches), f"at {_AT}, match {_AT}, sure boolean")
         .groupBy("at", "match")
         .agg(F.max("sure").alias("sure"))
@@ -221,11 +230,8 @@ def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text").filter("doc_id is not null")
     rarity = spark.sparkContext.broadcast(word_rarity(texts))
-    described = texts.mapInArrow(
-        _prefixes(rarity, percent),
-        f"at {_AT}, key bigint, key2 bigint, n int, bits bigint, words array<int>, blocks array<int>",
-    )
-    firsts = described.groupBy("key", "key2").agg(F.min(F.struct("at", "n", "bits", "words", "blocks")).alias("first"))
+    described = texts.mapInArrow(_prefixes(rarity, percent), _DESCRIBED)
+    firsts = described.groupBy("key", "key2").agg(F.min(F.struct("at", *_LINE, *_WORD)).alias("first"))
     path = scratch_path(spark, "lines")
     firsts.select("first.*").write.parquet(path)
     lines = spark.read.parquet(path)
@@ -235,7 +241,7 @@ def kept_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     # A line that stopped at a sure candidate, but matches none, looks at the rest.
     open_lines = pairs.filter("sure").select("at").distinct().join(matched, "at", "left_anti").checkpoint(eager=True)
     asked = keep_listed(lines, open_lines)
-    words = asked.select(F.explode("words").alias("word")).distinct().checkpoint(eager=True)
+    words = asked.select(F.explode("word").alias("word")).distinct().checkpoint(eager=True)
     rows = keep_listed(_by_word(lines), words)
     rows = keep_listed(rows, open_lines).withColumn("asked", F.lit(True)).unionByName(
         without_listed(rows, open_lines).withColumn("asked", F.lit(False))
