@@ -49,6 +49,17 @@ def test_near_duplicates_match_brute_force(odd_docs, odd_texts, monkeypatch):
     }
 
 
+def test_no_link_between_small_sets_is_lost(spark):
+    """Thousands of pairs of eight and seven words, with three of four shingles in common."""
+    rows = []
+    for i in range(3000):
+        words = [f"w{i}x{k}" for k in range(8)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:7]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_dedup.group_near_duplicates(docs)
+    assert got.filter("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
