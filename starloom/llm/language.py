@@ -30,7 +30,6 @@ SMOOTHING_ROWS = 10.0
 # How often a text is expected to be in none of the languages. Such a text is
 # taken to hold all trigrams equally often.
 UNKNOWN_SHARE = 0.01
-STEP_BYTES = 2_000_000
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -138,16 +137,22 @@ def identify(docs: DataFrame, model: TextModel, least: float = 0.5) -> DataFrame
     ``text``, ``declared`` (markup language), ``suffix`` (last label of the
     address), ``host`` and ``domain`` are evidence; the last four may be NULL,
     which says nothing. Other columns are returned with ``language``,
-    ``probability`` and ``kept``. A text without letters, or one that is less
-    like any language than like random letters, has no language. One whose best
-    language is less probable than ``least`` is not kept either.
-    An empty table gives no rows.
+    ``probability`` and ``kept``, in whose place earlier columns of these names
+    go. A text without letters, or one that is less like any language than like
+    random letters, has no language. One whose best language is less probable
+    than ``least`` is not kept either. A model without languages can reject
+    nothing: every row is kept, with no language. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     n = len(model.languages)
     evidence = ("declared", "suffix", "host", "domain")
-    ids = [c for c in docs.columns if c not in ("text", *evidence)]
-    rows = _wording(docs, model).checkpoint(eager=True)
+    own = [c for c in docs.columns if c not in ("text", *evidence, "language", "probability", "kept")]
+    if not n:
+        unknown = {"language": F.lit(None).cast("string"), "probability": F.lit(0.0), "kept": F.lit(True)}
+        return docs.select(*own, *[value.alias(name) for name, value in unknown.items()])
+    # Kept together, so that no name clashes with those used below.
+    ids = ["row"]
+    rows = _wording(docs.select(F.struct(*own).alias("row"), "text", *evidence), model).checkpoint(eager=True)
     known = rows.filter("wording is not null").withColumn("share", _shares(F.col("wording")))
 
     total = known.agg(*_sums(n)).first()
@@ -190,9 +195,9 @@ def identify(docs: DataFrame, model: TextModel, least: float = 0.5) -> DataFrame
     unnamed = rows.filter("wording is null").select(
         *ids, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("kept")
     )
-    return named.select(*ids, best.alias("language"), "probability", (F.col("probability") >= least).alias("kept")).unionByName(
-        unnamed
-    )
+    kept = (F.col("probability") >= least).alias("kept")
+    every = named.select(*ids, best.alias("language"), "probability", kept).unionByName(unnamed)
+    return every.select("row.*", "language", "probability", "kept")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
