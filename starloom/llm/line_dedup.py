@@ -36,8 +36,11 @@ _RARITY_SHIFT = np.uint64(64 - 22)
 # lines has them compared block by block.
 BLOCK_LINES = 500_000
 # Sketches of unlike lines differ in about half of their 128 bits. A candidate
-# that differs in no more than these is taken for a match until the sets are seen.
+# that differs in no more than these, and in two bits fewer than a match may, is
+# taken for a match until the sets are seen. Of a few differing words hardly any
+# two flip the same bit, so there the margin is not needed.
 SURE_BITS = 24
+FEW_WORDS = 4
 
 _AT = "struct<doc_id:bigint,line:int>"
 
@@ -181,9 +184,11 @@ def _look_back(percent: int, all_matches: bool):
                 possible &= (own[looking] != own[other]) | within[looking]
                 later.append(looking[possible])
                 earlier.append(other[possible])
-                sure.append(differ[possible] <= SURE_BITS)
+                most = total - 2 * shared
+                likely = (differ <= SURE_BITS) & ((differ <= most - 2) | (most <= FEW_WORDS))
+                sure.append(likely[possible])
                 if not all_matches:
-                    looking = looking[~possible | (differ > SURE_BITS)]
+                    looking = looking[~possible | ~likely]
                 back += 1
             if later:
                 at = rows.column("at")
