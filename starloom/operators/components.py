@@ -19,6 +19,8 @@ from starloom.session import ensure_checkpoint_dir
 # Neighbours of one node are dealt to this many groups, so that a node with a
 # third of all edges does not land in one task.
 SPREAD = 64
+# Up to this many edges, every executor may hold the smallest neighbour of each node.
+BROADCAST_EDGES = 1_000_000
 
 
 def with_smallest(df: DataFrame, key: str, value: str, name: str, size: str | None = None) -> DataFrame:
@@ -36,18 +38,29 @@ def with_smallest(df: DataFrame, key: str, value: str, name: str, size: str | No
     return rows.join(found, "__share").drop("__share")
 
 
-def _point_larger(edges: DataFrame) -> DataFrame:
+def _least_neighbour(links: DataFrame, few: bool) -> DataFrame:
+    """``links`` (node, next) with the smallest ``next`` of each node as ``least``.
+
+    A few links are met by a copy of those in every task, which saves shuffles.
+    """
+    if not few:
+        return with_smallest(links, "node", "next", "least")
+    least = links.groupBy("node").agg(F.min("next").alias("least"))
+    return links.join(F.broadcast(least), "node")
+
+
+def _point_larger(edges: DataFrame, few: bool) -> DataFrame:
     """Each node's larger neighbours point at the smallest node next to it, or at itself."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    found = with_smallest(both.toDF("node", "next"), "node", "next", "least")
+    found = _least_neighbour(both.toDF("node", "next"), few)
     return found.filter(F.col("next") > F.col("node")).select(
         F.col("next").alias("high"), F.least("node", "least").alias("low")
     )
 
 
-def _point_smaller(edges: DataFrame) -> DataFrame:
+def _point_smaller(edges: DataFrame, few: bool) -> DataFrame:
     """Each node and its smaller neighbours point at the smallest of them."""
-    found = with_smallest(edges.toDF("node", "next"), "node", "next", "least")
+    found = _least_neighbour(edges.toDF("node", "next"), few)
     return found.select(
         F.explode(F.array(F.struct(F.col("node").alias("high"), F.col("least").alias("low")),
                           F.struct(F.col("next").alias("high"), F.col("least").alias("low")))).alias("e")
@@ -81,7 +94,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     linked = edges.filter(a.isNotNull() & b.isNotNull())
     stars = _tidy(linked.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))).checkpoint(eager=True)
     while _unsettled(stars):
-        stars = _tidy(_point_smaller(_tidy(_point_larger(stars)))).checkpoint(eager=True)
+        few = stars.count() <= BROADCAST_EDGES
+        stars = _tidy(_point_smaller(_tidy(_point_larger(stars, few)), few)).checkpoint(eager=True)
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )

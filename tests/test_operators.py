@@ -180,6 +180,15 @@ def test_components_of_a_chain_numbered_backwards_settle_quickly(spark, monkeypa
     assert len(rounds) <= 15
 
 
+def test_components_are_the_same_with_many_links(spark, monkeypatch):
+    import starloom.operators.components as comp
+
+    links = spark.range(60).selectExpr("id * 7 % 50 a", "id % 13 b")
+    few = sorted(map(tuple, comp.connected_components(links).collect()))
+    monkeypatch.setattr(comp, "BROADCAST_EDGES", 0)
+    assert sorted(map(tuple, comp.connected_components(links).collect())) == few
+
+
 def test_components_without_links(spark):
     from starloom.operators.components import connected_components
 
