@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import links, payments, quality, receivables, sales, shops
+from starloom.plans import links, nearest, payers, payments, quality, receivables, sales, shops
 from starloom.plans.quality import source_schema_check, transaction_extract_dedup
+from starloom.session import scratch_path
 from starloom.sources.schemas import SOURCE_TABLES
 from starloom.sources.tables import read_sources
 
@@ -193,3 +194,15 @@ def suggest_shop_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     return receivables.receivables_aging(read_sources(spark, source_dir, ["shop_orders", "shop_order_transactions"]))
+
+
+def nearest_active_shop(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nearest.nearest_active_shop(read_sources(spark, source_dir, ["shops", "shop_orders"]))
+
+
+def paying_shops_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily summaries stored anew, and the estimates for days, months and years from them."""
+    sources = read_sources(spark, source_dir, ["shop_orders", "shop_order_transactions"])
+    path = scratch_path(spark, "daily-payers")
+    payers.append_daily_payers(sources["shop_order_transactions"], sources["shop_orders"], path)
+    return payers.paying_shops_by_calendar(spark, path)
