@@ -30,8 +30,8 @@ from starloom.session import ensure_checkpoint_dir, scratch_path
 
 # Words are counted by this many hash values. Words that share a value count as
 # equally common, which moves them in a line's order but changes no result.
-RARITY_BUCKETS = 1 << 22
-_RARITY_SHIFT = np.uint64(64 - 22)
+RARITY_BUCKETS = 1 << 20
+_RARITY_SHIFT = np.uint64(64 - 20)
 # Lines with one word in common that one task looks through. A word with more
 # lines has them compared block by block.
 BLOCK_LINES = 500_000
@@ -59,8 +59,9 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     rows = (
         docs.select("text").mapInArrow(_count_words, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
     ).toArrow()
-    rarity = np.zeros(RARITY_BUCKETS, np.int64)
-    rarity[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
+    # Every worker holds this table; counts beyond its type are equally common.
+    rarity = np.zeros(RARITY_BUCKETS, np.int32)
+    rarity[rows.column("bucket").to_numpy()] = np.minimum(rows.column("n").to_numpy(), np.iinfo(np.int32).max)
     return rarity
 
 
@@ -269,7 +270,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     joined = docs.join(kept, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    no_order = np.zeros(RARITY_BUCKETS, np.int64)
+    no_order = np.zeros(RARITY_BUCKETS, np.int32)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
