@@ -42,9 +42,18 @@ BLOCK_LINES = 500_000
 SURE_BITS = 24
 FEW_WORDS = 4
 
+# Rows whose texts a worker holds as Python strings at a time.
+STEP_ROWS = 500
+
 _AT = "struct<doc_id:bigint,line:int>"
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), STEP_ROWS):
+            yield batch.slice(first, STEP_ROWS)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_BUCKETS, np.int64)
     for batch in batches:
@@ -102,7 +111,7 @@ def _prefixes(rarity, percent: int):
     """One row per line: set key, and what the join needs to know of the set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _steps(batches):
             for text, number, begins, words in _line_sets(batch.column(1), rarity.value):
                 if not len(text):
                     continue
@@ -216,7 +225,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rarity, percent: int) -> Data
     """Those of ``pairs`` (at, match) whose full sets match."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _steps(batches):
             for text, number, begins, words in _line_sets(batch.column(1), rarity.value):
                 sets = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(words.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([_at(batch.column(0), text, number), sets], ["line", "words"])
@@ -273,7 +282,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 75) -> DataFrame:
     no_order = np.zeros(RARITY_BUCKETS, np.int32)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _steps(batches):
             texts = batch.column("text").to_pylist()
             lines = [t.split("\n") if t is not None else [] for t in texts]
             removed = [set() for _ in texts]
