@@ -48,13 +48,16 @@ def running_hash(data: np.ndarray, values: np.ndarray = mix64(_BYTES + np.uint64
     """A function from starts and lengths to hashes of those pieces of ``data``.
 
     A piece's hash is a polynomial in its bytes: the difference of two running
-    sums, moved to where the piece starts.
+    sums, moved to where the piece starts. Without starts, every piece of one
+    length is hashed.
     """
     size = max(STEP_BYTES, 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * _powers(_ODD, size)[: len(data)], out=sums[1:])
 
-    def piece(start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    def piece(start: np.ndarray | None, length: np.ndarray | int) -> np.ndarray:
+        if start is None:
+            return mix64((sums[length:] - sums[:-length]) * _powers(_INVERSE, size)[: len(sums) - length])
         return mix64((sums[start + length] - sums[start]) * _powers(_INVERSE, size)[start])
 
     return piece

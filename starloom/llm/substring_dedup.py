@@ -9,13 +9,17 @@ The sampled positions are anchors: among the half-length strings inside a
 window of ``length`` bytes, the one with the least hash. Equal windows have equal
 anchors, so a window whose anchor occurs once is unique. Neighbouring windows
 share an anchor and form a stretch. A stretch with an equal copy is repeated as
-a whole. Only where an anchor stands in different surroundings are single
-windows compared.
+a whole. Where an anchor stands in different surroundings, its windows are
+compared in blocks: the bytes that a block's windows have in common must occur
+again before any of them is looked at.
+
+Strings count as equal when two independent 64-bit hashes of them are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from starloom.llm.lookup import keep_listed, without_listed
-from starloom.llm.shingles import mix64, running_hash
+from starloom.llm.lookup import is_marked, keep_listed, mark_values, without_listed
+from starloom.llm.shingles import mix64, running_hash, text_bytes, text_steps
 from starloom.session import ensure_checkpoint_dir, scratch_path
 
-# Open anchors are told to the tasks by a table of this many hash values. Values
-# shared with other anchors cost comparisons and change no result.
-# Low bits are used: as least values, anchors are alike in their high ones.
-ANCHOR_BUCKETS = 1 << 20
+# Windows of a long text that are looked at together, at about 100 bytes each.
+STEP_WINDOWS = 1 << 20
+# Random values of the 256 bytes for the second hash.
+_CHECK_VALUES = mix64(np.arange(256, dtype=np.uint64) + np.uint64(1 << 32))
 
 
 def _least_inside(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -41,56 +45,157 @@ def _least_inside(hashes: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(behind[: len(hashes) - span + 1], ahead[span - 1 : len(hashes)])
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...] | None:
-    """Start, number of windows, anchor, content hash and inner repetition of each stretch.
+class Stretches(NamedTuple):
+    """Stretches of some adjacent texts, in order.
+
+    ``places`` are positions of anchors, by value and then position, and
+    ``values`` what stands there.
+    """
+
+    start: np.ndarray
+    count: np.ndarray
+    anchor: np.ndarray
+    again: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+
+def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
+    """Runs of windows with one anchor in the texts between ``bounds``; no window spans two texts.
 
-    Also returns the hash of every window; None if the text has none.
+    ``again`` marks anchors that may occur twice within one stretch.
     """
-    if len(text) < length:
-        return None
-    piece = running_hash(np.frombuffer(text, np.uint8))
     half = length // 2
-    parts = piece(np.arange(len(text) - half + 1), half)
+    parts = running_hash(data)(None, half)
     anchor = _least_inside(parts, length - half + 1)
-    start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    count = np.diff(np.append(start, len(anchor)))
+    inside = np.ones(len(anchor) + 2, bool)  # with one place before and one after
+    inside[[0, -1]] = False
+    for end in bounds[1:-1]:
+        inside[max(1, end - length + 2) : end + 1] = False
+    new = np.ones(len(anchor) + 1, bool)
+    np.not_equal(anchor[1:], anchor[:-1], out=new[1:-1])
+    start = np.flatnonzero(inside[1:-1] & (new[:-1] | ~inside[:-2]))
+    last = np.flatnonzero(inside[1:-1] & (new[1:] | ~inside[2:]))
     anchors = anchor[start]
-    content = mix64(piece(start, count - 1 + length) ^ count.astype(np.uint64))
-    # An anchor that occurs again in this text may repeat within one stretch.
     marked = np.zeros(1 << 16, bool)
     marked[(anchors & np.uint64(0xFFFF)).astype(np.int64)] = True
-    near = parts[marked[(parts & np.uint64(0xFFFF)).astype(np.int64)]]
-    values, times = np.unique(near, return_counts=True)
-    again = np.isin(anchors, values[times > 1])
-    return start, count, anchors, content, again, piece(np.arange(len(anchor)), length)
+    places = np.flatnonzero(marked[(parts & np.uint64(0xFFFF)).astype(np.int64)])
+    places = places[np.argsort(parts[places], kind="stable")]
+    values = parts[places]
+    # Two occurrences in one stretch have a third between them or lie this close.
+    close = (values[1:] == values[:-1]) & (places[1:] - places[:-1] <= length)
+    again = np.isin(anchors, values[1:][close]) if close.any() else np.zeros(len(start), bool)
+    return Stretches(start, last - start + 1, anchors, again, places, values)
+
+
+def _steps(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts some at a time, and very long ones in parts: first text, offset in it, bytes and bounds.
+
+    Every window of ``length`` bytes of a text lies in exactly one step.
+    """
+    data, bounds = text_bytes(texts)
+    for i, j in text_steps(bounds):
+        begin, end = int(bounds[i]), int(bounds[j])
+        if j > i + 1:
+            if end - begin >= length:
+                yield i, 0, data[begin:end], bounds[i : j + 1] - begin
+            continue
+        for at in range(begin, end - length + 1, STEP_WINDOWS):
+            part = data[at : min(end, at + STEP_WINDOWS + length - 1)]
+            yield i, at - begin, part, np.array([0, len(part)])
+
+
+def _anchors(length: int):
+    """Each anchor and how often it occurs, counted per step."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in _steps(batch.column(1), length):
+                found = stretches(data, bounds, length)
+                anchors, n = np.unique(np.concatenate([found.anchor, found.anchor[found.again]]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n > 1)], ["anchor", "more"])
 
+    return describe, "anchor bigint, more boolean"
 
-def _describe(length: int, opened=None):
-    """Stretches of every text; with ``opened``, only those of open anchors, with their windows."""
-    names = ["row", "start", "count", "anchor", "content", "again"] + (["windows"] if opened else [])
+
+def _pair(one: np.ndarray, other: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(one.view(np.int64)), pa.array(other.view(np.int64))], ["a", "b"])
+
+
+def _contents(length: int, repeated):
+    """The stretches whose anchor is marked in ``repeated``, with hashes of their bytes."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = stretches(text.as_py().encode(), length)
-                if found is None:
+            rows = batch.column(0).to_numpy()
+            for first, offset, data, bounds in _steps(batch.column(1), length):
+                found = stretches(data, bounds, length)
+                pick = is_marked(repeated.value, found.anchor)
+                if not pick.any():
                     continue
-                start, count, anchor, content, again, windows = found
-                pick = np.arange(len(start))
-                if opened:
-                    pick = np.flatnonzero(opened.value[(anchor & np.uint64(ANCHOR_BUCKETS - 1)).astype(np.int64)])
-                columns = [np.full(len(pick), row), start[pick], count[pick], anchor[pick].view(np.int64), content[pick].view(np.int64), again[pick]]
-                arrays = [pa.array(c) for c in columns]
-                if opened:
-                    chosen = [windows[s : s + c] for s, c in zip(start[pick], count[pick])]
-                    values = np.concatenate(chosen) if chosen else windows[:0]
-                    offsets = np.concatenate([[0], np.cumsum(count[pick])])
-                    arrays.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64))))
-                if len(pick):
-                    yield pa.RecordBatch.from_arrays(arrays, names)
-
-    schema = "row bigint, start bigint, count bigint, anchor bigint, content bigint, again boolean"
-    return describe, schema + (", windows array<bigint>" if opened else "")
+                start, count = found.start[pick], found.count[pick]
+                text = np.searchsorted(bounds, start, "right") - 1
+                size = count - 1 + length
+                content = _pair(*(mix64(h(start, size) ^ count.astype(np.uint64)) for h in (running_hash(data), running_hash(data, _CHECK_VALUES))))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(rows[first + text]),
+                        pa.array(start - bounds[text] + offset),
+                        pa.array(count),
+                        pa.array(found.anchor[pick].view(np.int64)),
+                        content,
+                        pa.array(found.again[pick]),
+                    ],
+                    ["row", "start", "count", "anchor", "content", "again"],
+                )
+
+    return describe, "row bigint, start bigint, count bigint, anchor bigint, content struct<a:bigint,b:bigint>, again boolean"
+
+
+def _blocks(length: int, wanted):
+    """The windows of the stretches marked in ``wanted``, in blocks with a hash of what their windows share.
+
+    A block holds neighbouring windows at about the same distance before their
+    first anchor, so equal windows lie in blocks that share the same bytes.
+    """
+    width = max(1, length // 16)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0).to_numpy()
+            for first, offset, data, bounds in _steps(batch.column(1), length):
+                found = stretches(data, bounds, length)
+                text = np.searchsorted(bounds, found.start, "right") - 1
+                row, start = rows[first + text], found.start - bounds[text] + offset
+                pick = np.flatnonzero(is_marked(wanted.value, (row ^ start).view(np.uint64)))
+                if not len(pick):
+                    continue
+                count = found.count[pick]
+                owner = np.repeat(pick, count)
+                window = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + found.start[owner]
+                # The first anchor at or after each window's start.
+                distinct, rank = np.unique(found.values, return_inverse=True)
+                scale = len(data) + 1
+                order = rank * scale + found.places
+                anchor = order[np.searchsorted(order, np.searchsorted(distinct, found.anchor)[owner] * scale + window)] % scale
+                shared = anchor - (anchor - window) // width * width
+                new = np.ones(len(owner), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (shared[1:] != shared[:-1])
+                begin = np.flatnonzero(new)
+                core = running_hash(data, _CHECK_VALUES)(shared[begin], length - width + 1)
+                hashes = running_hash(data)(window, length)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(row[owner[begin]]),
+                        pa.array(start[owner[begin]]),
+                        pa.array(window[begin] - found.start[owner[begin]] + start[owner[begin]]),
+                        pa.array(core.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(begin, len(owner)), pa.int32()), pa.array(hashes.view(np.int64))),
+                    ],
+                    ["row", "start", "first", "core", "windows"],
+                )
+
+    return describe, "row bigint, start bigint, first bigint, core bigint, windows array<bigint>"
 
 
 def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -100,8 +205,10 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     ``text`` without NULLs.
     """
     spark = docs.sparkSession
+    anchors = docs.mapInArrow(*_anchors(length)).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("more").alias("more"))
+    anchors = anchors.filter("n > 1 or more").select("anchor").checkpoint(eager=True)
     path = scratch_path(spark, "stretches")
-    docs.mapInArrow(*_describe(length)).write.parquet(path)
+    docs.mapInArrow(*_contents(length, spark.sparkContext.broadcast(mark_values(anchors)))).write.parquet(path)
     found = spark.read.parquet(path)
     contents = found.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start")).alias("at")
@@ -116,23 +223,21 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     open_anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).filter("n > 1 or again")
     open_anchors = open_anchors.select("anchor").checkpoint(eager=True)
     # One stretch stands for all its copies.
-    wanted = keep_listed(contents, open_anchors).select("at").checkpoint(eager=True)
-    buckets = open_anchors.select(F.col("anchor").bitwiseAND(ANCHOR_BUCKETS - 1).alias("b")).distinct().toArrow()
-    opened = np.zeros(ANCHOR_BUCKETS, bool)
-    opened[buckets.column("b").to_numpy()] = True
+    wanted = keep_listed(contents, open_anchors).select("at", (F.col("n") > 1).alias("copied")).checkpoint(eager=True)
+    marks = mark_values(wanted.select(F.col("at.row").bitwiseXOR(F.col("at.start")).alias("place")))
     path = scratch_path(spark, "windows")
-    described = docs.mapInArrow(*_describe(length, spark.sparkContext.broadcast(opened)))
-    keep_listed(described.withColumn("at", F.struct("row", "start")), wanted).drop("at").write.parquet(path)
-    compared = spark.read.parquet(path)
-    repeated = (
-        compared.select(F.explode("windows").alias("window")).groupBy("window").count().filter("count > 1").select("window")
-    ).checkpoint(eager=True)
-    single = without_listed(compared.select("content", "row", "start", "windows"), copied).select(
-        "row", "start", F.posexplode("windows").alias("place", "window")
-    )
-    partly = keep_listed(single, repeated).select(
-        "row", (F.col("start") + F.col("place")).alias("start"), (F.col("start") + F.col("place") + length).alias("end")
-    )
+    described = docs.mapInArrow(*_blocks(length, spark.sparkContext.broadcast(marks))).withColumn("at", F.struct("row", "start"))
+    keep_listed(described, wanted.select("at")).write.parquet(path)
+    blocks = spark.read.parquet(path)
+    cores = blocks.groupBy("core").count().filter("count > 1").select("core")
+    path = scratch_path(spark, "compared")
+    keep_listed(blocks, cores.checkpoint(eager=True)).write.parquet(path)
+    compared = spark.read.parquet(path).select("at", "row", "first", "core", F.posexplode("windows").alias("place", "window"))
+    compared = compared.withColumn("string", F.struct("core", "window"))
+    repeated = compared.groupBy("string").count().filter("count > 1").select("string").checkpoint(eager=True)
+    single = without_listed(compared, wanted.filter("copied").select("at"))
+    begin = F.col("first") + F.col("place")
+    partly = keep_listed(single, repeated).select("row", begin.alias("start"), (begin + length).alias("end"))
     return whole.unionByName(partly)
 
 

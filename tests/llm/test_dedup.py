@@ -1,12 +1,14 @@
 """Exact, near, line and string deduplication against brute force."""
 
+import random
+
 import duckdb
 import numpy as np
 
 from starloom.llm import near_dedup
 from starloom.llm.exact_dedup import DigestIndex, deduplicate
 from starloom.llm.line_dedup import remove_repeated_lines
-from starloom.llm.substring_dedup import remove_repeated_strings
+from starloom.llm.substring_dedup import STEP_WINDOWS, remove_repeated_strings
 from tests.llm import brute
 
 
@@ -107,3 +109,16 @@ def test_repeated_strings_match_brute_force(spark, odd_docs, odd_texts, no_docs)
     for r in got.values():
         assert len(r.kept) + sum(run.end - run.start for run in r.removed) == len((dict([*enumerate(odd_texts), *periodic])[r.doc_id] or "").encode())
     assert remove_repeated_strings(no_docs).count() == 0
+
+
+def test_repeated_strings_in_long_texts_and_changed_surroundings(spark):
+    """Passages in changing surroundings, and a text that is looked at in parts with repeats where they meet."""
+    rng = random.Random(3)
+    passages = ["".join(rng.choices("abcdef ", k=n)) for n in (64, 65, 90, 150, 400)]
+    texts = ["".join(rng.choice(passages) if rng.random() < 0.4 else "".join(rng.choices("abcdef ", k=rng.randint(1, 90)))
+                     for _ in range(rng.randint(1, 25))) for _ in range(60)]
+    long = "".join(rng.choices("abcdefghijklmnop", k=STEP_WINDOWS + 500))
+    texts += [texts[0], "abc" * 700, "", "x" * 64, long, long[STEP_WINDOWS - 100 : STEP_WINDOWS + 100]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeated_strings(docs, length=64).collect()}
+    assert got == brute.without_repeated_strings(enumerate(texts), 64)
