@@ -10,8 +10,9 @@ window of ``length`` bytes, the one with the least hash. Equal windows have equa
 anchors, so a window whose anchor occurs once is unique. Neighbouring windows
 share an anchor and form a stretch. A stretch with an equal copy is repeated as
 a whole. Where an anchor stands in different surroundings, its windows are
-compared in blocks: the bytes that a block's windows have in common must occur
-again before any of them is looked at.
+compared in blocks. A block with an equal copy is repeated as a whole. Single
+windows are compared only between different blocks whose windows have the same
+bytes in common, which happens where a repeated passage begins or ends.
 
 Strings count as equal when two independent 64-bit hashes of them are.
 """
@@ -118,8 +119,8 @@ def _anchors(length: int):
     return describe, "anchor bigint, more boolean"
 
 
-def _pair(one: np.ndarray, other: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([pa.array(one.view(np.int64)), pa.array(other.view(np.int64))], ["a", "b"])
+def _pair(one: np.ndarray, other: np.ndarray, names: tuple[str, str]) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(one.view(np.int64)), pa.array(other.view(np.int64))], names)
 
 
 def _contents(length: int, repeated):
@@ -136,24 +137,30 @@ def _contents(length: int, repeated):
                 start, count = found.start[pick], found.count[pick]
                 text = np.searchsorted(bounds, start, "right") - 1
                 size = count - 1 + length
-                content = _pair(*(mix64(h(start, size) ^ count.astype(np.uint64)) for h in (running_hash(data), running_hash(data, _CHECK_VALUES))))
+                one, other = (
+                    mix64(piece(start, size) ^ count.astype(np.uint64))
+                    for piece in (running_hash(data), running_hash(data, _CHECK_VALUES))
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(rows[first + text]),
                         pa.array(start - bounds[text] + offset),
                         pa.array(count),
                         pa.array(found.anchor[pick].view(np.int64)),
-                        content,
+                        _pair(one, other, ("one", "other")),
                         pa.array(found.again[pick]),
                     ],
                     ["row", "start", "count", "anchor", "content", "again"],
                 )
 
-    return describe, "row bigint, start bigint, count bigint, anchor bigint, content struct<a:bigint,b:bigint>, again boolean"
+    return describe, "row bigint, start bigint, count bigint, anchor bigint, content struct<one:bigint,other:bigint>, again boolean"
 
 
 def _blocks(length: int, wanted):
-    """The windows of the stretches marked in ``wanted``, in blocks with a hash of what their windows share.
+    """The windows of the stretches marked in ``wanted``, in blocks.
+
+    ``core`` is a hash of the bytes that all windows of a block share, ``span``
+    one of all its bytes.
 
     A block holds neighbouring windows at about the same distance before their
     first anchor, so equal windows lie in blocks that share the same bytes.
@@ -183,19 +190,22 @@ def _blocks(length: int, wanted):
                 new[1:] = (owner[1:] != owner[:-1]) | (shared[1:] != shared[:-1])
                 begin = np.flatnonzero(new)
                 core = running_hash(data, _CHECK_VALUES)(shared[begin], length - width + 1)
-                hashes = running_hash(data)(window, length)
+                piece = running_hash(data)
+                sizes = np.diff(np.append(begin, len(owner)))
+                span = mix64(piece(window[begin], sizes - 1 + length) ^ sizes.astype(np.uint64))
+                hashes = piece(window, length)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row[owner[begin]]),
                         pa.array(start[owner[begin]]),
                         pa.array(window[begin] - found.start[owner[begin]] + start[owner[begin]]),
-                        pa.array(core.view(np.int64)),
+                        _pair(core, span, ("core", "span")),
                         pa.ListArray.from_arrays(pa.array(np.append(begin, len(owner)), pa.int32()), pa.array(hashes.view(np.int64))),
                     ],
-                    ["row", "start", "first", "core", "windows"],
+                    ["row", "start", "first", "block", "windows"],
                 )
 
-    return describe, "row bigint, start bigint, first bigint, core bigint, windows array<bigint>"
+    return describe, "row bigint, start bigint, first bigint, block struct<core:bigint,span:bigint>, windows array<bigint>"
 
 
 def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -223,22 +233,33 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     open_anchors = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).filter("n > 1 or again")
     open_anchors = open_anchors.select("anchor").checkpoint(eager=True)
     # One stretch stands for all its copies.
-    wanted = keep_listed(contents, open_anchors).select("at", (F.col("n") > 1).alias("copied")).checkpoint(eager=True)
+    wanted = keep_listed(contents, open_anchors).select("at").checkpoint(eager=True)
     marks = mark_values(wanted.select(F.col("at.row").bitwiseXOR(F.col("at.start")).alias("place")))
-    path = scratch_path(spark, "windows")
-    described = docs.mapInArrow(*_blocks(length, spark.sparkContext.broadcast(marks))).withColumn("at", F.struct("row", "start"))
-    keep_listed(described, wanted.select("at")).write.parquet(path)
+    described = docs.mapInArrow(*_blocks(length, spark.sparkContext.broadcast(marks)))
+    path = scratch_path(spark, "blocks")
+    keep_listed(described.withColumn("at", F.struct("row", "start")), wanted).drop("at", "start").write.parquet(path)
     blocks = spark.read.parquet(path)
-    cores = blocks.groupBy("core").count().filter("count > 1").select("core")
-    path = scratch_path(spark, "compared")
-    keep_listed(blocks, cores.checkpoint(eager=True)).write.parquet(path)
-    compared = spark.read.parquet(path).select("at", "row", "first", "core", F.posexplode("windows").alias("place", "window"))
-    compared = compared.withColumn("string", F.struct("core", "window"))
-    repeated = compared.groupBy("string").count().filter("count > 1").select("string").checkpoint(eager=True)
-    single = without_listed(compared, wanted.filter("copied").select("at"))
+    kinds = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("at"))
+    kinds = kinds.checkpoint(eager=True)
+    copied = kinds.filter("n > 1").select("block").checkpoint(eager=True)
+    blockwise = keep_listed(blocks.select("row", "first", F.size("windows").alias("n"), "block"), copied).select(
+        "row", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + length).alias("end")
+    )
+
+    # Blocks that share only what their windows have in common; one stands for its copies.
+    kinds = kinds.withColumn("core", F.col("block.core"))
+    open_cores = kinds.groupBy("core").count().filter("count > 1").select("core").checkpoint(eager=True)
+    chosen = keep_listed(kinds, open_cores).select("at").checkpoint(eager=True)
+    path = scratch_path(spark, "windows")
+    keep_listed(blocks.withColumn("at", F.struct("row", "first")), chosen).drop("at").write.parquet(path)
+    windows = spark.read.parquet(path).select("row", "first", "block", F.posexplode("windows").alias("place", "window"))
+    windows = windows.withColumn("string", F.struct("block.core", "window"))
+    repeated = windows.groupBy("string").count().filter("count > 1").select("string").checkpoint(eager=True)
     begin = F.col("first") + F.col("place")
-    partly = keep_listed(single, repeated).select("row", begin.alias("start"), (begin + length).alias("end"))
-    return whole.unionByName(partly)
+    single = keep_listed(without_listed(windows, copied), repeated).select(
+        "row", begin.alias("start"), (begin + length).alias("end")
+    )
+    return whole.unionByName(blockwise).unionByName(single)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
