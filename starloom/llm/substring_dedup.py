@@ -249,15 +249,20 @@ def repeated_runs(docs: DataFrame, length: int = 400) -> DataFrame:
     # Blocks that share only what their windows have in common; one stands for its copies.
     kinds = kinds.withColumn("core", F.col("block.core"))
     open_cores = kinds.groupBy("core").count().filter("count > 1").select("core").checkpoint(eager=True)
-    chosen = keep_listed(kinds, open_cores).select("at").checkpoint(eager=True)
+    chosen = keep_listed(kinds, open_cores).select("at", "n").checkpoint(eager=True)
     path = scratch_path(spark, "windows")
-    keep_listed(blocks.withColumn("at", F.struct("row", "first")), chosen).drop("at").write.parquet(path)
-    windows = spark.read.parquet(path).select("row", "first", "block", F.posexplode("windows").alias("place", "window"))
-    windows = windows.withColumn("string", F.struct("block.core", "window"))
-    repeated = windows.groupBy("string").count().filter("count > 1").select("string").checkpoint(eager=True)
+    placed = blocks.withColumn("at", F.struct("row", "first"))
+    lone, copies = (keep_listed(placed, chosen.filter(kind).select("at")) for kind in ("n = 1", "n > 1"))
+    both = lone.withColumn("lone", F.lit(True)).unionByName(copies.withColumn("lone", F.lit(False)))
+    both.drop("at").write.parquet(path)
+    windows = spark.read.parquet(path).select("row", "first", "block", "lone", F.posexplode("windows").alias("place", "window"))
     begin = F.col("first") + F.col("place")
-    single = keep_listed(without_listed(windows, copied), repeated).select(
-        "row", begin.alias("start"), (begin + length).alias("end")
+    windows = windows.select("row", begin.alias("start"), "lone", F.struct("block.core", "window").alias("string"))
+    # Blocks with a copy are repeated already, so strings of theirs alone need no list.
+    repeated = windows.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.max("lone").alias("lone")).filter("n > 1 and lone")
+    repeated = repeated.select("string").checkpoint(eager=True)
+    single = keep_listed(windows.filter("lone").select("row", "start", "string"), repeated).select(
+        "row", "start", (F.col("start") + length).alias("end")
     )
     return whole.unionByName(blockwise).unionByName(single)
 
