@@ -1,7 +1,9 @@
 """The warehouse refresh: every load in dependency order, with a load audit.
 
-Steps run in a fixed order, each reading the tables written before it. The
-first failure stops the run: earlier writes stay, the failed step is recorded
+Steps write in a fixed order. A step starts as soon as the tables it reads are
+complete, so independent steps work out their rows side by side; each then waits
+for the steps before it to finish before it writes. The first failure stops the
+run: earlier writes stay, later steps write nothing, the failed step is recorded
 in the audit, the audit is written, and the failure is raised. Rerunning
 completes the warehouse, because every load appends only unseen ids.
 """
@@ -12,8 +14,10 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,10 @@ STEPS: tuple[tuple[int, str, Callable[[Mapping[str, DataFrame], Warehouse], Load
     (8, "fact_shop_transaction", loads.load_fact_shop_transaction),
 )
 
+# Earlier steps whose tables a step reads. The key repair changes no column that
+# the order fact takes from the distributor shops.
+READS: dict[int, tuple[int, ...]] = {5: (1, 2, 4), 6: (4, 5), 7: (1, 4, 5), 8: (3, 7)}
+
 
 @dataclass(frozen=True)
 class StepAudit:
@@ -68,18 +76,37 @@ def refresh(
     steps: Iterable[tuple[int, str, Callable]] = STEPS,
     run_id: str | None = None,
 ) -> list[StepAudit]:
-    """Run the loads in order and return (and store) the per-step audit."""
+    """Run the loads and return (and store) the per-step audit, in step order.
+
+    A step's seconds include its wait for the writes of earlier steps.
+    """
     run_id = run_id or uuid.uuid4().hex
+    steps = list(steps)
+    started: dict[int, float] = {}
+    running: dict[int, Future[StepAudit]] = {}
+
+    def run(step: int, table: str, load: Callable, earlier: dict[int, Future[StepAudit]]) -> StepAudit:
+        def finished(needed: Iterable[int]) -> None:
+            for s in needed:
+                if s in earlier:
+                    earlier[s].result()  # raises if that step failed
+
+        finished(READS.get(step, ()))
+        started[step] = time.monotonic()
+        result = load(sources, wh.in_turn(lambda: finished(earlier)))
+        return StepAudit(step, table, result.rows_written, "ok", time.monotonic() - started[step])
+
     audit: list[StepAudit] = []
     try:
-        for step, table, load in steps:
-            started = time.monotonic()
+        with ThreadPoolExecutor(max(1, len(steps))) as pool:
+            for step, table, load in steps:
+                running[step] = pool.submit(inheritable_thread_target(wh.spark)(run), step, table, load, dict(running))
+        for step, table, _ in steps:
             try:
-                result = load(sources, wh)
+                audit.append(running[step].result())
             except Exception as exc:
-                audit.append(StepAudit(step, table, 0, "failed", time.monotonic() - started))
+                audit.append(StepAudit(step, table, 0, "failed", time.monotonic() - started[step]))
                 raise RefreshFailed(f"refresh stopped at step {step} ({table}): {exc}", audit) from exc
-            audit.append(StepAudit(step, table, result.rows_written, "ok", time.monotonic() - started))
     finally:
         write_audit(wh, run_id, audit)
     return audit

@@ -7,7 +7,10 @@ small write readers see the table as it was.
 
 from __future__ import annotations
 
+import copy
+import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -93,7 +96,16 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_SCHEMAS if schemas is None else schemas)
-        self._rewritten: dict[str, TableFiles] | None = None
+        self._rewritten: dict[str, TableFiles] = {}
+        self._log_read = threading.Event()
+        self._log_lock = threading.RLock()
+        self._turn: Callable[[], object] = lambda: None
+
+    def in_turn(self, turn: Callable[[], object]) -> Warehouse:
+        """The same warehouse, whose writes first wait for ``turn`` to return."""
+        other = copy.copy(self)  # shares the log of rewrites
+        other._turn = turn
+        return other
 
     def path(self, table: str) -> str:
         """The folder that takes the table's new rows."""
@@ -108,15 +120,18 @@ class Warehouse:
         first = TableFiles(0, (f"{self.root}/{table}",))
         if table not in self.schemas:
             return first
-        if self._rewritten is None:
-            log = self._read((f"{self.root}/{VERSIONS}",), VERSIONS_SCHEMA)
-            rows = log.collect() if log is not None else []  # one row per rewrite ever made
-            self._rewritten = {}
-            for r in sorted(rows, key=lambda r: r["version"]):
-                name = r["table_name"]
-                before = self._rewritten.get(name, TableFiles(0, (f"{self.root}/{name}",)))
-                self._rewritten[name] = before.rewritten(r["version"], f"{self.root}/{r['folder']}", r["replaced"])
-        return self._rewritten.get(table, first)
+        with self._log_lock:
+            if not self._log_read.is_set():
+                log = self._read((f"{self.root}/{VERSIONS}",), VERSIONS_SCHEMA)
+                rows = log.collect() if log is not None else []  # one row per rewrite ever made
+                for r in sorted(rows, key=lambda r: r["version"]):
+                    self._note(r["table_name"], r["version"], r["folder"], r["replaced"])
+                self._log_read.set()
+            return self._rewritten.get(table, first)
+
+    def _note(self, table: str, version: int, folder: str, replaced: list[str] | None) -> None:
+        before = self._rewritten.get(table, TableFiles(0, (f"{self.root}/{table}",)))
+        self._rewritten[table] = before.rewritten(version, f"{self.root}/{folder}", replaced)
 
     def _open(self, table: str) -> DataFrame | None:
         """The table's rows, or None when its folder does not exist yet.
@@ -151,6 +166,7 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows after checking their columns against the table's schema."""
         check_columns(df, self.schemas[table], table)
+        self._turn()
         df.write.mode("append").parquet(self.path(table))
 
     def replace(self, table: str, df: DataFrame) -> str:
@@ -184,11 +200,13 @@ class Warehouse:
             self._rewrite(table, others.unionByName(rows).coalesce(len(names)), names)
 
     def _rewrite(self, table: str, df: DataFrame, replaced: list[str] | None) -> None:
+        self._turn()
         version = self._files(table).version + 1
         folder = f"{table}-v{version}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         self._record(table, version, folder, replaced)
-        self._rewritten = None
+        with self._log_lock:
+            self._note(table, version, folder, replaced)
 
     def _record(self, table: str, version: int, folder: str, replaced: list[str] | None) -> None:
         row = self.spark.createDataFrame([(table, version, folder, replaced)], VERSIONS_SCHEMA)

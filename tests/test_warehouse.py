@@ -190,6 +190,20 @@ def test_failed_step_keeps_earlier_loads_and_rerun_completes(spark, tmp_root, sf
     assert audit_rows == 1
 
 
+def test_steps_after_a_failed_one_write_nothing(spark, tmp_root, sf001):
+    from starloom.sources.tables import read_sources
+
+    def fail(sources, wh):
+        raise OSError("source unavailable")
+
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    steps = [(step, table, fail if step == 2 else load) for step, table, load in STEPS]
+    with pytest.raises(RefreshFailed) as err:
+        refresh(read_sources(spark, sf001), wh, steps)
+    assert [(a.step, a.status) for a in err.value.audit] == [(1, "ok"), (2, "failed")]
+    assert [t for t in wh.schemas if wh.exists(t)] == ["dim_dist_center"]
+
+
 def test_append_checks_column_names(spark, warehouse):
     bad = spark.createDataFrame([("U1",)], "userid string")
     with pytest.raises(ColumnMismatch):
