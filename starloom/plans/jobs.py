@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import links, nearest, payers, payments, quality, receivables, sales, shops
+from starloom.plans import forecast, links, nearest, payers, payments, quality, receivables, sales, sectors, shops
 from starloom.plans.quality import source_schema_check, transaction_extract_dedup
 from starloom.session import scratch_path
 from starloom.sources.schemas import SOURCE_TABLES
-from starloom.sources.tables import read_sources
+from starloom.sources.tables import read_source, read_sources
 
 __all__ = ["source_schema_check", "transaction_extract_dedup"]
 
@@ -206,3 +206,15 @@ def paying_shops_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_path(spark, "daily-payers")
     payers.append_daily_payers(sources["shop_order_transactions"], sources["shop_orders"], path)
     return payers.paying_shops_by_calendar(spark, path)
+
+
+def officer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shops.officer_retention(read_sources(spark, source_dir, ["shops", "shop_orders", "users"]))
+
+
+def assign_shop_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sectors.assign_shop_sectors(read_source(spark, source_dir, "shops"))
+
+
+def reorder_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.reorder_forecast(read_source(spark, source_dir, "shop_orders"))

@@ -9,6 +9,7 @@ what it wrote (a table, an audit or a change set).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from starloom.functions import month_text
-from starloom.plans import updates, versions
+from starloom.plans import masking, updates, versions
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import AUDIT_TABLE, STEPS, audit_frame, month_starts, refresh, run_snapshots
 from starloom.plans.quality import require_source_schemas
@@ -422,3 +423,11 @@ def dist_center_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "centre-versions"), versions.VERSION_SCHEMAS)
     versions.load_centre_versions(sources, wh)
     return versions.sales_by_centre_version(wh)
+
+
+def share_masked_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A masked copy of a refreshed warehouse, under a secret that nobody keeps; its masked columns."""
+    wh, copy = fresh_warehouse(spark), fresh_warehouse(spark, "masked")
+    refresh(checked_sources(spark, source_dir), wh)
+    masking.publish_masked(wh, copy, secrets.token_bytes(32))
+    return masking.masked_columns(copy)
