@@ -36,11 +36,17 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # The generators: whatever looks remotely like an address or a number.
+_OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
+_SPELLED_AT = rf"(?: ?@ ?| (?:at|AT) |{_OPEN}(?:@|at|AT){_CLOSE})"
+_SPELLED_DOT = rf"(?:\.| \. | (?:dot|DOT) |{_OPEN}(?:\.|dot|DOT){_CLOSE})"
 _SPELLED_EMAIL = re.compile(
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[\[({<]? ?(?:@|at|AT) ?[\])}>]? ?"
-    r"[A-Za-z0-9-]{1,63}+(?: ?[\[({<]? ?(?:\.|dot|DOT) ?[\])}>]? ?[A-Za-z0-9-]{1,63}+){1,4}"
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{_SPELLED_AT}[A-Za-z0-9-]{{1,63}}+(?:{_SPELLED_DOT}[A-Za-z0-9-]{{1,63}}+){{1,4}}"
 )
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])[(+]{0,2}[0-9](?:[\x20().\-/]{0,2}[0-9]){6,18}+(?![0-9A-Za-z])")
+_LOOSE_IP = re.compile(rf"(?<![0-9A-Za-z.])[0-9]{{1,3}}(?:(?:\. |{_SPELLED_DOT})[0-9]{{1,3}}){{3}}(?![0-9A-Za-z])")
+_GROUP = re.compile(r"[0-9]+")
+_GAP = re.compile(r"[\x20().\-/]{0,2}")
+_GROUP_BEFORE = re.compile(r"([0-9]{1,20})[\x20().\-/]{1,2}$")
+_GROUP_AFTER = re.compile(r"[\x20().\-/]{1,2}([0-9]{1,20})")
 
 # What the words before a span say about it.
 _HINTS = {
@@ -124,41 +130,99 @@ def _features(text: str, span: Span) -> list[float]:
         float(body.count("/")),
         float(passes_luhn(digits)) if digits else 0.0,
         float(sum(c.isalpha() for c in body)) / len(body),
-        float(bool(re.search(r"[\[({<]", body)) and span.kind == "email"),
+        float(bool(re.search(r"[\[({<] ?[^0-9 ]", body))),
         float(before[-1:].isspace() or not before),
+        float(len(groups[0]) if groups else 0),
+        *(float(len(m[1]) if m else 0) for m in (_GROUP_BEFORE.search(before), _GROUP_AFTER.match(text, span.end, span.end + 24))),
+        float("@" in body),
+        float(bool(re.search(r"dot|DOT", body))),
+        float(max((int(g) for g in groups), default=0) > 255),
+        float(digits.startswith("0")),
         *(float(bool(hint.search(before))) for hint in _HINTS.values()),
     ]
 
 
-def loose_spans(text: str) -> Iterator[Span]:
-    """Overlapping candidates of every kind, in no particular order."""
-    if "@" in text or " at" in text or "(at" in text or "[at" in text or " AT" in text:
-        yield from (Span("email", *m.span()) for m in _SPELLED_EMAIL.finditer(text) if _is_spelled(m.group()))
-    for m in _NUMBER.finditer(text):
-        n = len(_digits(m.group()))
-        if 9 <= n <= 15:
-            yield Span("phone", *m.span())
-        if 12 <= n <= 19:
-            yield Span("card", *m.span())
+def _numbers(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and number of digits of all stretches of neighbouring digit groups with 9 to 19 digits."""
+    open_starts: list[tuple[int, int]] = []  # where a number may have begun, and its digits so far
+    last = 0
+    for m in _GROUP.finditer(text):
+        start, end = m.span()
+        if not _GAP.fullmatch(text, last, start):
+            open_starts = []
+        size = end - start
+        open_starts = [(s, n + size) for s, n in open_starts if n + size <= 19]
+        begin = start
+        while begin > max(last, start - 2) and text[begin - 1] in "(+":
+            begin -= 1
+        if size <= 19 and not text[max(0, begin - 1) : begin].isalpha():
+            open_starts.append((begin, size))
+        if not text[end : end + 1].isalpha():
+            yield from ((s, end, n) for s, n in open_starts if n >= 9)
+        last = end
 
 
-def _is_spelled(body: str) -> bool:
-    """Prose with the words "at" and "dot" in it is not an address without a bracket or @."""
-    return "@" in body or bool(re.search(r"[\[({<]", body))
+def loose_spans(text: str) -> Iterator[Span]:
+    """Overlapping candidates of every kind, in no particular order."""
+    if "@" in text or "at" in text or "AT" in text:
+        yield from (Span("email", *m.span()) for m in _SPELLED_EMAIL.finditer(text))
+    yield from (Span("ip", *m.span()) for m in _LOOSE_IP.finditer(text))
+    for start, end, n in _numbers(text):
+        if n <= 15:
+            yield Span("phone", start, end)
+        if n >= 12 and passes_luhn(_digits(text[start:end])):
+            yield Span("card", start, end)
 
 
 def _rewritten(span: Span, body: str) -> list[str]:
-    """A strict phone number or email address as people also write it."""
+    """A strict phone number or address as people also write it."""
     if span.kind == "phone":
         national = re.sub(r"^\+[0-9]{1,3}(?:[\x20.-]|(?=\())\s*", "", body)
         return [body[1:], "00" + body[1:], body[1:].replace("-", " "), *([national] if national != body else [])]
+    if span.kind == "ip":
+        return [body.replace(".", dot) for dot in ("[.]", " . ", "(dot)")]
     if span.kind == "email":
         local, domain = body.rsplit("@", 1)
         return [f"{local} [at] {domain}", f"{local} (at) {domain.replace('.', ' (dot) ')}", f"{local} @ {domain}"]
     return []
 
 
-def _lookalikes(span: Span, body: str) -> list[str]:
+_LOCAL_PARTS = ("jane", "info", "b.miller", "sales-team", "kai_w", "anna", "office", "j.r.smith", "help", "tom77")
+_DOMAINS = ("example.com", "mail.example.org", "post-box.net", "example.co.uk", "firma.de")
+
+
+def _made_up(seed: str) -> list[tuple[str, str]]:
+    """Personal data in usual loose notations, with digits that ``seed`` decides."""
+    d = f"{zlib.crc32(seed.encode()):010}{zlib.crc32(seed[::-1].encode()):010}"
+    area, line = f"{2 + int(d[0]) % 8}{d[1:3]}", d[3:7]
+    card = "45"[int(d[0]) % 2] + d[1:15]
+    card += next(c for c in "0123456789" if passes_luhn(card + c))
+    fours = [card[i : i + 4] for i in range(0, 16, 4)]
+    local, domain = _LOCAL_PARTS[int(d[7])], _DOMAINS[int(d[8]) % len(_DOMAINS)]
+    parts = [str(int(d[i : i + 1 + int(d[i + 4]) % 3]) % 256) for i in (0, 3, 6, 9)]
+    return [
+        ("phone", f"{area}-{d[7:10]}-{line}"),
+        ("phone", f"({area}) {d[7:10]}-{line}"),
+        ("phone", f"{area}.{d[7:10]}.{line}"),
+        ("phone", f"{area}{d[7:10]}{line}"),
+        ("phone", f"00{area[:2]} {d[7:9]} {d[10:14]} {line}"),
+        ("phone", f"0{d[7:9]} {d[10:14]} {line}"),
+        ("phone", f"0{area} {d[10:17]}"),
+        ("card", " ".join(fours)),
+        ("card", "-".join(fours)),
+        ("card", card),
+        ("email", f"{local} at {domain.replace('.', ' dot ')}"),
+        ("email", f"{local} [at] {domain}"),
+        ("email", f"{local}(at){domain.replace('.', '(dot)')}"),
+        ("email", f"{local} @ {domain}"),
+        ("ip", "[.]".join(parts)),
+        ("ip", " . ".join(parts)),
+        ("ip", " dot ".join(parts)),
+        ("ip", "(dot)".join(parts)),
+    ]
+
+
+def _lookalikes(body: str) -> list[str]:
     """Dates, measures, versions, book and wrong card numbers and prices, with digits that ``body`` decides."""
     d = f"{zlib.crc32(body.encode()):010}{zlib.crc32(body[::-1].encode()):010}"
     wrong = d[:15] + next(c for c in "0123456789" if not passes_luhn(d[:15] + c))
@@ -171,6 +235,10 @@ def _lookalikes(span: Span, body: str) -> list[str]:
         f"978-{d[0]}-{d[1:3]}-{d[3:9]}-{d[9]}",
         f"{d[0]} {d[1:4]} {d[4:7]} {d[7:10]}",
         f"{d[:2]} @ {d[2]}.{d[3:5]}",
+        f"looked at {_DOMAINS[int(d[0]) % len(_DOMAINS)]}",
+        f"stop at the dot {d[:2]}",
+        f"{d[0]}. {d[1:3]}. {d[3]}. {d[4:6]}",
+        f"{d[0]}{d[:8]}{d[8:12]}",
     ]
 
 
@@ -178,28 +246,43 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(o.start < span.end and span.start < o.end for o in others)
 
 
+def _labelled(
+    text: str, place: Span, body: str, personal: bool, before: str = "", after: str = " "
+) -> Iterator[tuple[float, list[float]]]:
+    """Candidates that touch ``body`` when it stands in the text instead of ``place``."""
+    near = text[max(0, place.start - _CONTEXT_CHARS) : place.start] + before
+    own = Span(place.kind, len(near), len(near) + len(body))
+    near += body + after
+    for s in loose_spans(near):
+        if _overlaps(s, [own]):
+            yield float(personal and s == own), _features(near, s)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled candidates: strict spans of the texts, rewritten where they stand.
+    """Labelled candidates: strict spans rewritten where they stand, and made-up ones between words.
 
-    A loose way of writing the same data is personal data; a lookalike is not,
+    A loose way of writing personal data is personal data; a lookalike is not,
     nor is a candidate of another kind or extent in the same place.
     Other candidates of the texts may be either, so nothing is learned from them.
     """
     for batch in batches:
         examples: list[tuple[float, list[float], bool]] = []
-        for text in batch.column(0).to_pylist():
-            held_out = zlib.crc32((text or "").encode()) % 5 == 0
-            for span in strict_spans(text or ""):
+        for text in filter(None, batch.column(0).to_pylist()):
+            chance = zlib.crc32(text.encode())
+            found: list[tuple[float, list[float]]] = []
+            for span in strict_spans(text):
                 body = text[span.start : span.end]
-                for label, others in ((1.0, [body, *_rewritten(span, body)]), (0.0, _lookalikes(span, body))):
-                    for other in others if span.kind != "ip" or not label else ():
-                        near = text[max(0, span.start - _CONTEXT_CHARS) : span.start] + other + " "
-                        place = Span(span.kind, len(near) - len(other) - 1, len(near) - 1)
-                        examples += [
-                            (label * (s == place), _features(near, s), held_out)
-                            for s in loose_spans(near)
-                            if _overlaps(s, [place])
-                        ]
+                for other in [body, *_rewritten(span, body)]:
+                    found += _labelled(text, span, other, True)
+            gap = text.find(" ", chance % len(text)) + 1  # 0, the start of the text, where no space follows
+            made_up, lookalikes = _made_up(text), _lookalikes(text)
+            for i in range(4):
+                kind, body = made_up[(chance // 7 + 5 * i) % len(made_up)]
+                around = [("", " "), ("", ". "), ("", f" {chance % 900 + 100} "), ("", f" {body} "), (f"{body} ", " ")]
+                found += _labelled(text, Span(kind, gap, gap), body, True, *around[(chance // 3 + i) % len(around)])
+                body = lookalikes[(chance // 11 + 3 * i) % len(lookalikes)]
+                found += _labelled(text, Span("", gap, gap), body, False)
+            examples += [(label, features, chance % 5 == 0) for label, features in found]
         labels, features, held = zip(*examples) if examples else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64())), pa.array(held, pa.bool_())],
@@ -234,7 +317,7 @@ def train_scorer(docs: DataFrame, sample_rows: int = 20_000, precision: float =
     )
     if examples.filter("not held_out").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=seed).fit(examples.filter("not held_out"))
+    model = GBTClassifier(maxIter=20, maxDepth=5, seed=seed).fit(examples.filter("not held_out"))
     scores = (
         model.transform(examples.filter("held_out"))
         .groupBy(F.round(vector_to_array("probability")[1], 3).alias("score"))

@@ -45,6 +45,35 @@ def test_scored_spans_are_added_beside_strict_ones(spark, scorer):
     assert found == {0: [("email", False)], 1: [], 2: [], 3: [], 4: [("phone", True)], 5: []}
 
 
+def test_loose_notations_are_found_in_held_out_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    scorer = pii.train_scorer(docs.filter("doc_id % 2 = 0"))
+    personal = {
+        "ring 415-555-1234 today": ["415-555-1234"],
+        "or 0044 20 7946 0958, please": ["0044 20 7946 0958"],
+        "ask jane at example dot com first": ["jane at example dot com"],
+        "host 192[.]168[.]1[.]1 is down": ["192[.]168[.]1[.]1"],
+        "paid by 4111 1111 1111 1111 123 then": ["4111 1111 1111 1111"],
+        "both 5551234567 5559876543 ring": ["5551234567", "5559876543"],
+    }
+    harmless = ["pi is 3.14159265358979", "on 2024-03-12 10:44:12 it rained", "we looked at example.com", "parts 1. 12. 3. 40 follow",
+                "from 12/03/2024 - 14/03/2024", "we met at home. Then we left", "they stop at the dot 12", "1 234 567 890 people"]
+    texts = [*personal, *harmless]
+    found = pii.find_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), scorer).collect()
+    assert {texts[r.doc_id]: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found} == personal | {t: [] for t in harmless}
+
+    # Made-up data between the words of texts that the trees have not seen.
+    rows, want = [], {}
+    for doc_id, text in docs.filter("doc_id % 2 = 1 and length(text) > 200").collect():
+        start = text.find(" ", 100) + 1
+        for kind, body in pii._made_up(f"held out {doc_id}")[doc_id % 5 :: 5]:
+            want[len(rows)] = (kind, start, start + len(body))
+            rows.append((len(rows), f"{text[:start]}{body} {text[start:]}"))
+    spans = pii.find_spans(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8), scorer).collect()
+    hits = sum(want[r.doc_id] in {tuple(s)[:3] for s in r.spans} for r in spans)
+    assert hits >= 0.9 * len(want) > 0
+
+
 def test_national_numbers_in_the_training_texts_are_found(spark):
     rng = random.Random(6)
 
