@@ -79,6 +79,13 @@ def test_skew_join_matches_plain_join(spark, how):
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
 
 
+def test_skew_join_does_not_broadcast_a_side_that_repeating_makes_large(spark, capsys):
+    left = spark.range(10).select(F.col("id").alias("k"))
+    right = spark.range(1_000_000).select(F.col("id").alias("rk"))  # 8 MB once, over the bound 16 times
+    skew_join(left, right, "k", "rk", "left").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def _payments(spark, n=600):
     rng = random.Random(11)
     rows = []
