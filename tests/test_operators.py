@@ -28,6 +28,13 @@ def test_new_rows_is_not_exists(spark):
     assert [r.id for r in got] == [2, 2, None]
 
 
+def test_new_rows_does_not_broadcast_stored_keys(spark, tmp_root, capsys):
+    spark.range(200_000).write.parquet(f"{tmp_root}/stored")  # far fewer bytes in files than in memory
+    stored = spark.read.parquet(f"{tmp_root}/stored")
+    new_rows(spark.range(10).toDF("k"), stored, "k", "id").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def _keys(spark, ids, partitions, base=0):
     df = spark.createDataFrame([(i, f"v{i}") for i in ids], "id bigint, v string")
     pinned = materialize_ranged(df, ["id"], partitions)
