@@ -57,7 +57,7 @@ def changed_rows(
     now = current.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__now_{c}") for c in columns])
     values = {c: F.coalesce(f"__now_{c}", c) if c in never_cleared else F.col(f"__now_{c}") for c in columns}
     differs = reduce(or_, [~F.col(c).eqNullSafe(value) for c, value in values.items()])
-    joined = stored.join(now, F.col(key) == F.col("__key")).filter(differs)
+    joined = stored.join(now.hint("merge"), F.col(key) == F.col("__key")).filter(differs)
     return joined.select(*[values.get(c, F.col(c)).alias(c) for c in stored.columns])
 
 

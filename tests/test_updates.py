@@ -45,6 +45,12 @@ def test_update_rewrites_only_files_with_changed_rows(spark, warehouse):
     assert got == {1: "Pending", 2: "Pending", 3: "Lost", 4: "Pending", 5: "Pending", 6: None, 7: "Paid"}
 
 
+def test_changed_rows_does_not_broadcast_the_source(spark, capsys):
+    stored, current = (spark.range(10).select("id", F.lit(v).alias("v")) for v in (1, 2))
+    updates.changed_rows(stored, current, "id", ["v"]).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_failed_update_keeps_the_earlier_rows(spark, warehouse, monkeypatch):
     load_fact_shop_order(make_sources(spark, shop_orders=_orders({1: "Pending"})), warehouse)
 
