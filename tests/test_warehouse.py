@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import STEPS, RefreshFailed, refresh
+from starloom.plans.warehouse_jobs import key_integrity
 from starloom.sources.warehouse import ColumnMismatch, Warehouse
 from tests.conftest import make_sources
 
@@ -330,6 +331,19 @@ def test_failed_publish_of_a_rewrite_keeps_the_table(warehouse, monkeypatch):
     assert sorted(stored()) == [2, 3]
 
 
+def test_key_integrity_does_not_broadcast_keys(spark, warehouse, capsys):
+    for table in ("fact_shop_order", "fact_shop_transaction"):
+        columns = [F.lit(1).cast(f.dataType).alias(f.name) for f in warehouse.schemas[table] if "date" not in f.name]
+        dates = [F.lit(None).cast(f.dataType).alias(f.name) for f in warehouse.schemas[table] if "date" in f.name]
+        warehouse.append(table, spark.range(1).select(*columns, *dates).select(*warehouse.schemas[table].names))
+    report = key_integrity(warehouse)
+    report.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    found = {r.column_name: (r.rows, r.unresolved_keys) for r in report.collect() if r.table_name == "fact_shop_transaction"}
+    assert found == {"shop_order_key": (1, 0)}
+
+
 def test_conflicting_shop_keys_stop_the_repair(spark, warehouse):
     from starloom.operators.keys import ConflictingKeys
     from starloom.plans.warehouse import repair_distributor_shop_keys
