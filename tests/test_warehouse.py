@@ -1,6 +1,7 @@
 import datetime as dt
 import glob
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.plans import warehouse as loads
 from starloom.plans.refresh import STEPS, RefreshFailed, refresh
 from starloom.plans.warehouse_jobs import key_integrity
+from starloom.sources.tables import read_sources, source_path
 from starloom.sources.warehouse import ColumnMismatch, Warehouse
 from tests.conftest import make_sources
 
@@ -344,6 +346,47 @@ def test_key_integrity_does_not_broadcast_keys(spark, warehouse, capsys):
     assert found == {"shop_order_key": (1, 0)}
 
 
+@pytest.fixture(scope="module")
+def small_loaded(spark):
+    """Stored tables small enough for Spark to broadcast any of them, and a warehouse loaded from them."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made = make_sources(
+        spark,
+        principals=[{"id": 1, "principal_name": "P"}],
+        distributors=[{"id": 1, "distributor_name": "Acme"}],
+        dist_centers=[{"id": 1, "dist_center_name": "C", "distributor_id": 1, "principal_id": 1, "created_date": T0}],
+        users=[{"id": "U1", "national_id": "N1", "qr_code": "QR1", "dist_center_id": 1, "created_date": T0}],
+        user_roles=[{"user_id": "U1", "role_id": 4}],
+        shops=[{"id": 1, "shop_code": "S1", "national_id": "N1", "rso_id": "U1", "created_date": T0}],
+        distributor_shops=[{"id": 1, "shop_id": 1, "dist_center_id": 1, "induction_rso_id": "U1", "created_date": T0}],
+        shop_orders=[{"id": 1, "distributor_shop_id": 1, "dist_center_id": 1, "shop_id": 1, "order_date": T0}],
+        shop_order_transactions=[_payment(1)],
+    )
+    for name, rows in made.items():
+        rows.coalesce(1).write.parquet(source_path(root, name))
+    sources, wh = read_sources(spark, root), Warehouse(spark, f"{root}/warehouse")
+    assert [a.rows_written for a in refresh(sources, wh)] == [1, 1, 1, 1, 1, 0, 1, 1]
+    return sources, wh
+
+
+@pytest.mark.parametrize(
+    ("rows", "centre_joins"),
+    [
+        (loads.dim_user_delta, 0),
+        (loads.dim_shop_delta, 0),
+        (loads.dim_distributor_shop_delta, 1),
+        (loads.distributor_shop_key_changes, 0),
+        (loads.fact_shop_order_delta, 1),
+        (loads.fact_shop_transaction_delta, 0),
+    ],
+)
+def test_loads_broadcast_centres_only(small_loaded, capsys, rows, centre_joins):
+    rows(*small_loaded).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert plan.count("BroadcastHashJoin") == centre_joins
+
+
 def test_conflicting_shop_keys_stop_the_repair(spark, warehouse):
     from starloom.operators.keys import ConflictingKeys
     from starloom.plans.warehouse import repair_distributor_shop_keys
