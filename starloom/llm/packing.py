@@ -108,7 +108,9 @@ def _rows(windows: Iterator[list[Piece]], first_id: int) -> Iterator[pa.RecordBa
         yield batch()
 
 
-def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 0, size: int = 1024) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_json: str, end_id: int = 0, size: int = 1024, cached_words: int | None = None
+) -> DataFrame:
     """Pieces of ``docs`` placed in sequences of at most ``size`` tokens.
 
     Every text is encoded whole and followed by ``end_id``; a NULL or empty
@@ -117,18 +119,21 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int = 0, size: int = 1024
     ``offset`` in the sequence and the ``ids`` as little-endian uint32 values.
     Each token is in exactly one piece, and at most one sequence per task is
     shorter than ``size``. Repeated rows are packed as often as they come. An
-    empty table gives no rows.
+    empty table gives no rows. Each worker remembers the tokens of about twice
+    ``cached_words`` words, 250 bytes each; fewer save memory, cost time and
+    change no rows.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer.value, end_id)
+        encoder = worker_encoder(tokenizer.value, end_id, cached_words)
         packer = LevelPacker(size)
 
         def windows() -> Iterator[list[Piece]]:
             for batch in batches:
                 ids = batch.column(0).to_pylist()
-                for doc_id, tokens in zip(ids, encoder.encode(batch.column(1).to_pylist())):
+                texts = (text.as_py() for text in batch.column(1))  # few at a time as Python strings
+                for doc_id, tokens in zip(ids, encoder.encode(texts)):
                     yield from packer.add(doc_id, tokens)
             yield from packer.finish()
 

@@ -30,9 +30,12 @@ _TOGETHER = 50
 
 
 class TextEncoder:
-    """Encodes texts with a ``tokenizers`` JSON file given as a string."""
+    """Encodes texts with a ``tokenizers`` JSON file given as a string.
 
-    def __init__(self, tokenizer_json: str, end_id: int):
+    ``cached_words``, by default ``CACHED_WORDS``, trades memory for speed and changes no ids.
+    """
+
+    def __init__(self, tokenizer_json: str, end_id: int, cached_words: int | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
         from tokenizers import Tokenizer
 
@@ -42,6 +45,7 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._starts_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self._cached_words = CACHED_WORDS if cached_words is None else cached_words
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -61,7 +65,7 @@ class TextEncoder:
         yield from self._encode(step)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._cache) > CACHED_WORDS:
+        if len(self._cache) > self._cached_words:
             self._older, self._cache = self._cache, {}
         words = [_WORD_BREAK.split(t) if _SPACE_RUN.search(t) else t.split(" ") for t in texts]
         starts = self._ids([w.pop(0) for w in words])
@@ -93,6 +97,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: str, end_id: int) -> TextEncoder:
+def worker_encoder(tokenizer_json: str, end_id: int, cached_words: int | None = None) -> TextEncoder:
     """The encoder of this Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_json, end_id)
+    return TextEncoder(tokenizer_json, end_id, cached_words)

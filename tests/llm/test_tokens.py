@@ -27,6 +27,14 @@ def test_cached_words_give_the_tokenizers_ids(tokenizer_json, odd_texts, monkeyp
     assert got == _reference(tokenizer_json, texts)
 
 
+def test_encoder_remembers_as_many_words_as_asked(tokenizer_json, monkeypatch):
+    monkeypatch.setattr("starloom.llm.tokens.STEP_CHARS", 200)
+    texts = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(100)]  # 2,000 made-up words
+    encoder = TextEncoder(tokenizer_json, 0, cached_words=100)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == _reference(tokenizer_json, texts)
+    assert 100 <= len(encoder._cache | encoder._older) <= 400
+
+
 def test_packing_places_every_token_once(odd_docs, odd_texts, tokenizer_json, no_docs):
     rows = pack(odd_docs.repartition(2), tokenizer_json, size=64).collect()
     want = dict(enumerate(_reference(tokenizer_json, odd_texts)))
